@@ -66,5 +66,5 @@ def test_null_keys_form_baskets(spark):
     rows = [(None, "A", None), (None, "B", None), (7, None, "2031-03-03 10:00:00"), (7, "A", "2031-03-03 10:00:00")]
     tx = spark.createDataFrame(rows, "customer_id long, item_id string, ts string").selectExpr(
         "customer_id", "item_id", "cast(ts as timestamp_ntz) as updated_date")
-    got = sorted((r.customer_id, r.n_lines, tuple(r.items)) for r in bk.build_baskets(tx).collect())
+    got = sorted(((r.customer_id, r.n_lines, tuple(r.items)) for r in bk.build_baskets(tx).collect()), key=repr)
     assert got == sorted([(None, 2, ("A", "B")), ("7", 2, (None, "A"))], key=repr)
