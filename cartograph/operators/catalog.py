@@ -90,12 +90,13 @@ def category_dimension(items: DataFrame, tokens: Sequence[str] = EXCLUDED_TOKENS
     )
 
 
-def build_products(items: DataFrame) -> DataFrame:
+def build_products(items: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
     """Storefront product records, one per catalog row (repeats and conflicts kept).
 
     id = item_id, name = category; price read leniently; category = L1 or 'Unknown'; levels with null
     as ''; status null as 1; rating 0.0; a description line from brand, manufacturer, L2 and L3; tags
-    the sorted distinct non-empty values of the new category and the brand.
+    the sorted distinct non-empty values of the new category and the brand. Columns named in
+    ``passthrough`` are carried along unchanged.
     """
     cols = set(items.columns)
 
@@ -125,6 +126,7 @@ def build_products(items: DataFrame) -> DataFrame:
         status.cast("int").alias("sale_status"),
         description.alias("description"),
         tags.alias("tags"),
+        *[F.col(c) for c in passthrough],
     )
 
 
