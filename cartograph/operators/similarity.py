@@ -84,19 +84,24 @@ def _keys(levels: dict[str, str], rules: Rules, prefix: str = "") -> Column:
     return F.array(*out)
 
 
-def _blocks(lo: Column, hi: Column) -> Column:
-    """Dyadic blocks (j, index) exactly covering buckets lo..hi (empty if lo > hi)."""
-    parts = []
-    for j in range(LEVELS + 1):
-        k1 = -F.shiftright(-lo, j)
-        k2 = F.shiftright(hi + 1, j) - 1
-        p1 = -F.shiftright(-lo, j + 1)
-        p2 = F.shiftright(hi + 1, j + 1) - 1
-        for k in (k1, k2):
-            parent = F.shiftright(k, 1)
-            keep = (k >= k1) & (k <= k2) & ~((parent >= p1) & (parent <= p2))
-            parts.append(F.when(keep, F.struct(F.lit(j).alias("j"), k.cast("int").alias("blk"))))
-    return F.array_distinct(F.filter(F.array(*parts), lambda s: s.isNotNull()))
+def _dyadic_blocks(intervals: DataFrame) -> DataFrame:
+    """Dyadic blocks (j, blk) exactly covering each row's bucket interval [a, b] (none if a > b).
+
+    At level j the blocks inside [a, b] run from ceil(a / 2^j) to floor((b + 1) / 2^j) − 1; a block is
+    kept when its parent block is not inside, which leaves at most two per level.
+    """
+    levels = intervals.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
+    size, parent = F.expr("shiftleft(1, j)"), F.expr("shiftleft(1, j + 1)")
+    a, b1 = F.col("a"), F.col("b") + 1
+    ranged = levels.withColumns({
+        "_k1": F.floor((a + size - 1) / size), "_k2": F.floor(b1 / size) - 1,
+        "_p1": F.floor((a + parent - 1) / parent), "_p2": F.floor(b1 / parent) - 1,
+    })
+    picked = ranged.withColumn("blk", F.explode(F.array_distinct(F.array("_k1", "_k2"))))
+    up = F.floor(F.col("blk") / 2)
+    keep = ((F.col("blk") >= F.col("_k1")) & (F.col("blk") <= F.col("_k2"))
+            & ~((up >= F.col("_p1")) & (up <= F.col("_p2"))))
+    return picked.where(keep).withColumn("blk", F.col("blk").cast("int")).drop("_k1", "_k2", "_p1", "_p2", "a", "b")
 
 
 def build_index(cands: DataFrame, levels: dict[str, str], rules: Rules, k: int) -> dict[str, DataFrame]:
@@ -124,7 +129,8 @@ def build_index(cands: DataFrame, levels: dict[str, str], rules: Rules, k: int)
     return {"blocks": blocks, "edge": edge, "classes": classes}
 
 
-def _probes(targets: DataFrame, levels: dict[str, str], rules: Rules, k: int, counts: DataFrame) -> DataFrame:
+def _probes(targets: DataFrame, levels: dict[str, str], rules: Rules, k: int,
+            counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per target and level: the blocks, edge buckets and classes whose cells can reach the top k."""
     tp = F.col("t_price")
     keys = _keys(levels, rules, "t_")
@@ -142,28 +148,38 @@ def _probes(targets: DataFrame, levels: dict[str, str], rules: Rules, k: int, co
     def need(band: int | Column) -> Column:
         return (tier + band >= s_min) & (tier + band > 0)
 
-    positive = tp > 0
-    lo = [bucket(tp * F.lit(e * (1 - EDGE_MARGIN))) for e in EDGES]
-    hi = [bucket(tp * F.lit(e * (1 + EDGE_MARGIN))) for e in EDGES]
-    starts = [F.lit(0)] + [h + 1 for h in hi]
-    ends = [lo_ - 1 for lo_ in lo] + [F.lit(N_BUCKETS - 1)]
-    block_parts = [F.when(positive & need(band), _blocks(a, b)).otherwise(F.array())
-                   for a, b, band in zip(starts, ends, INTERVAL_BANDS)]
-    edge_parts = [F.when(positive & (need(bl) | need(br)), F.sequence(lo_, hi_)).otherwise(F.array().cast("array<int>"))
-                  for lo_, hi_, (bl, br) in zip(lo, hi, EDGE_BANDS)]
-    cls = []
-    cls.append(F.when(positive & need(rules.zero_band), F.lit("zero")))
-    cls.append(F.when(positive & need(0), F.lit("neg")))
-    cls.append(F.when(positive & need(0), F.lit("null")))
+    positive = F.coalesce(tp > 0, F.lit(False))
+    edges = F.array(*[F.struct(bucket(tp * F.lit(e * (1 - EDGE_MARGIN))).alias("lo"),
+                               bucket(tp * F.lit(e * (1 + EDGE_MARGIN))).alias("hi"),
+                               F.lit(bl).alias("bl"), F.lit(br).alias("br"))
+                      for e, (bl, br) in zip(EDGES, EDGE_BANDS)])
+    base = rows.select("target_id", "lk", "tier", "s_min", "t_price", positive.alias("_positive"))
+    pos_rows = base.where(F.col("_positive")).withColumn("_edges", edges)
+    edge_rows = pos_rows.select("target_id", "lk", "tier", "s_min", F.explode("_edges").alias("e")) \
+        .where(need(F.col("e.bl")) | need(F.col("e.br"))) \
+        .select("target_id", "lk", F.explode(F.sequence("e.lo", "e.hi")).alias("fb"))
+    e = [F.col("_edges")[i] for i in range(len(EDGES))]
+    starts = [F.lit(0)] + [x["hi"] + 1 for x in e]
+    ends = [x["lo"] - 1 for x in e] + [F.lit(N_BUCKETS - 1)]
+    intervals = pos_rows.select("target_id", "lk", "tier", "s_min", F.explode(F.array(*[
+        F.struct(a.alias("a"), b.alias("b"), F.lit(band).alias("band"))
+        for a, b, band in zip(starts, ends, INTERVAL_BANDS)])).alias("iv")) \
+        .where(need(F.col("iv.band")) & (F.col("iv.a") <= F.col("iv.b"))) \
+        .select("target_id", "lk", "iv.a", "iv.b")
+    block_rows = _dyadic_blocks(intervals)
+    positive = F.col("_positive")
+    cls = [F.when(positive & need(rules.zero_band), F.lit("zero")),
+           F.when(positive & need(0), F.lit("neg")),
+           F.when(positive & need(0), F.lit("null"))]
     if rules.nonpositive_target_all_zero:
-        cls.append(F.when(~F.coalesce(positive, F.lit(False)) & need(0), F.lit("all")))
+        cls.append(F.when(~positive & need(0), F.lit("all")))
     else:
         cls.append(F.when((tp.isNull() | (tp == 0)) & need(0), F.lit("all")))
         cls.append(F.when((tp < 0) & need(5), F.lit("priced")))
         cls.append(F.when((tp < 0) & need(0), F.lit("null")))
-    return rows.select("target_id", "lk", F.flatten(F.array(*block_parts)).alias("blocks"),
-                       F.array_distinct(F.flatten(F.array(*edge_parts))).alias("edges"),
-                       F.array_distinct(F.filter(F.array(*cls), lambda c: c.isNotNull())).alias("classes"))
+    class_rows = base.select("target_id", "lk", F.explode(F.array_distinct(F.filter(
+        F.array(*cls), lambda c: c.isNotNull()))).alias("cls"))
+    return block_rows, edge_rows, class_rows
 
 
 def candidate_ids(targets: DataFrame, cands: DataFrame, levels: dict[str, str], rules: Rules, k: int) -> DataFrame:
@@ -175,13 +191,10 @@ def candidate_ids(targets: DataFrame, cands: DataFrame, levels: dict[str, str],
     index = build_index(cands, levels, rules, k)
     keyed = cands.select("item_id", F.explode(_keys(levels, rules)).alias("lk")).where(F.col("lk").isNotNull())
     counts = keyed.groupBy("lk").agg(F.countDistinct("item_id").alias("n"))
-    probes = _probes(targets, levels, rules, k, counts)
-    by_block = (probes.select("target_id", "lk", F.explode("blocks").alias("b"))
-                .select("target_id", "lk", "b.j", "b.blk").join(index["blocks"], ["lk", "j", "blk"]))
-    by_edge = (probes.select("target_id", "lk", F.explode("edges").alias("fb"))
-               .join(index["edge"], ["lk", "fb"]))
-    by_class = (probes.select("target_id", "lk", F.explode("classes").alias("cls"))
-                .join(index["classes"], ["lk", "cls"]))
+    block_rows, edge_rows, class_rows = _probes(targets, levels, rules, k, counts)
+    by_block = block_rows.join(index["blocks"], ["lk", "j", "blk"])
+    by_edge = edge_rows.distinct().join(index["edge"], ["lk", "fb"])
+    by_class = class_rows.join(index["classes"], ["lk", "cls"])
     found = (by_block.select("target_id", "item_id").unionByName(by_edge.select("target_id", "item_id"))
              .unionByName(by_class.select("target_id", "item_id")))
     return found.distinct()
