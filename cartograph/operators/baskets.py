@@ -131,3 +131,15 @@ def popularity_from_rules(rules: DataFrame) -> DataFrame:
     return (rules.where(F.col("a").isNotNull()).groupBy(F.col("a").alias("item_id"))
             .agg(F.max("t_a").cast("long").alias("purchase_count"))
             .where(F.col("purchase_count") > 0))
+
+
+def approx_top_sellers(tx: DataFrame, k: int = 100, max_items_tracked: int = 10000) -> DataFrame:
+    """Approximate k best-selling items and unit counts in one aggregation pass (null ids excluded).
+
+    Uses Spark's frequent-items sketch: each task builds a sketch of at most ``max_items_tracked``
+    counters and sketches are merged, so memory stays bounded however many distinct items there are.
+    Counts are within about 3.5·n / max_items_tracked of the truth (exact while the distinct items fit).
+    """
+    top = tx.select(F.expr(f"approx_top_k(item_id, {int(k)}, {int(max_items_tracked)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").cast("string").alias("item_id"), F.col("t.count").cast("long").alias("purchase_count")))

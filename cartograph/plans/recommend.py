@@ -224,3 +224,20 @@ FROM scored QUALIFY rank <= 10
 UPSELL_BY_SIZE_SQL = _SIZE_UPSELL.format(where="")
 UPSELL_BY_SIZE_LARGER_ONLY_SQL = _SIZE_UPSELL.format(
     where="WHERE NOT unsized AND c_rank IS NOT NULL AND c_rank - t_rank > 0")
+
+RECOMMENDATIONS_CLI_SQL = f"""
+SELECT target_id, 'fbt' AS method, rank, item_id, confidence AS score FROM ({FBT_LOOKUP_SQL}) f
+WHERE target_id IN (SELECT item_id FROM catalog_items)
+UNION ALL
+SELECT target_id, 'similar', rank, item_id, similarity_score FROM ({SIMILAR_ITEMS_SQL}) s
+UNION ALL
+SELECT target_id, 'upsell', rank, item_id, upsell_score FROM ({UPSELL_BY_PRICE_SQL}) u
+"""
+
+STOREFRONT_RECOMMENDATIONS_SQL = f"""
+SELECT target_id, 'fbt' AS panel, rank, item_id, score FROM ({RECOMMEND_FBT_SQL}) f
+UNION ALL
+SELECT target_id, 'similar', rank, item_id, score FROM ({SIMILAR_PRODUCTS_SQL}) s
+UNION ALL
+SELECT target_id, 'upsell', rank, item_id, score FROM ({UPSELL_BY_SIZE_SQL}) u
+"""

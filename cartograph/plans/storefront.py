@@ -98,6 +98,27 @@ def item_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return bk.item_pairs(bk.basket_items(inputs.current_lines(spark, folder)))
 
 
+def popularity_topk_approx(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Approximate top-k sellers in one pass over the current sales lines."""
+    return bk.approx_top_sellers(inputs.current_lines(spark, folder), k)
+
+
+def load_storefront_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the product records as JSON Lines and as JSON arrays, read both back with the products
+    schema, and return the array form (which must equal the lines form and the computed products).
+
+    Rules and popularity files that are absent load as empty tables; an absent products file fails.
+    """
+    base = _out(spark, out_dir, "storefront_records")
+    rows = products(spark, folder)
+    write_records(rows, f"{base}/products_lines")
+    write_records(rows, f"{base}/products_array", layout="array")
+    read_records(spark, f"{base}/rules", RULE_SCHEMA, optional=True)
+    read_records(spark, f"{base}/popularity", POPULARITY_SCHEMA, optional=True)
+    read_records(spark, f"{base}/products_lines", PRODUCT_SCHEMA)
+    return read_records(spark, f"{base}/products_array", PRODUCT_SCHEMA)
+
+
 def popularity_from_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Fallback popularity derived from the bought-together rules."""
     return bk.popularity_from_rules(rules(spark, folder))
