@@ -18,13 +18,14 @@ from cartograph.functions import is_blank
 GRAM = 3
 
 
+def _windows(text: F.Column, k: int) -> F.Column:
+    """Every overlapping k-character substring, found in one linear regex scan (zero-width lookahead)."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(.{%d}))" % k), 1)
+
+
 def _grams(text: F.Column, max_len: int) -> F.Column:
-    """Distinct substrings of length 1..max_len (the text itself if shorter)."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    subs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(max_len)), lambda k: F.transform(
-        F.filter(starts, lambda s: s + k - 1 <= n), lambda s: F.substring(text, s, k))))
-    return F.array_distinct(subs)
+    """Distinct substrings of length 1..max_len."""
+    return F.array_distinct(F.flatten(F.array(*[_windows(text, k) for k in range(1, max_len + 1)])))
 
 
 def search_matches(searches: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def search_matches(searches: DataFrame, products: DataFrame) -> DataFrame:
                  F.struct(F.lit("i").alias("kind"), F.col("query_text").alias("needle")))).alias("q"))
              .select("query_text", "q.kind", "q.needle"))
     probes = texts.select("query_text", "kind", "needle", F.explode(F.when(
-        F.length("needle") >= GRAM, _grams(F.col("needle"), GRAM)).otherwise(F.array("needle"))).alias("gram"))
-    probes = probes.where(F.length("gram") == F.least(F.length("needle"), F.lit(GRAM)))
+        F.length("needle") >= GRAM, F.array_distinct(_windows(F.col("needle"), GRAM))).otherwise(F.array("needle")))
+        .alias("gram"))
     rated = probes.join(df_gram, ["kind", "gram"], "left")
     rarest = rated.groupBy("query_text", "kind", "needle").agg(
         F.min_by(F.struct(F.coalesce(F.col("freq"), F.lit(0)).alias("freq"), "gram"),
