@@ -84,7 +84,9 @@ def item_pairs(items_long: DataFrame) -> DataFrame:
     right = items_long.select(BASKET, F.col("item_id").alias("b"), F.col("m").alias("m_b"),
                               F.explode(F.when(big, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
                                         .otherwise(F.array(F.lit(0)))).alias("salt"))
-    joined = left.join(right, [BASKET, "salt"])
+    # Both sides grow with the sales lines, so never broadcast them (compressed Parquet sizes make the
+    # static estimate look small): hash-partition both on (basket, salt).
+    joined = left.join(right.hint("shuffle_hash"), [BASKET, "salt"])
     same = F.col("a").eqNullSafe(F.col("b"))
     cnt = F.when(same, F.col("m_a") * (F.col("m_a") - 1)).otherwise(F.col("m_a") * F.col("m_b"))
     pairs = joined.select("a", "b", cnt.alias("cnt")).groupBy("a", "b").agg(F.sum("cnt").cast("long").alias("cnt"))

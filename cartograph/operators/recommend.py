@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions import dedupe_top_k, round_half_up, top_k
@@ -149,17 +149,19 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
                           (F.lit(0.2) * F.log1p(F.col("purchase_count").cast("double"))).alias("_pop"))
 
     def slack_keep(df: DataFrame, group: list[str], slack: float) -> DataFrame:
-        ranked = top_k(df, group, [F.col("_pop").desc(), F.col("item_id").asc()], None, "_r")
-        kth = ranked.where(F.col("_r") == k).select(*group, F.col("_pop").alias("_kth"))
-        return (ranked.join(kth, group, "left")
-                .where(F.col("_kth").isNull() | (F.col("_pop") >= F.col("_kth") - F.lit(slack)))
-                .drop("_r", "_kth"))
+        w = (Window.partitionBy(*group).orderBy(F.col("_pop").desc())
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        kth = F.nth_value("_pop", k).over(w)
+        return df.withColumn("_kth", kth).where(
+            F.col("_kth").isNull() | (F.col("_pop") >= F.col("_kth") - F.lit(slack))).drop("_kth")
 
     inner = slack_keep(cands, ["fb"], CATEGORY_SLACK + delta + TIE_GUARD)
     edge = slack_keep(cands, ["price"], CATEGORY_SLACK + TIE_GUARD)
     lo = F.floor(F.log("t_price") * F.lit(r)).cast("long")
     hi = F.floor(F.log(F.col("t_price") * 2.0) * F.lit(r)).cast("long")
     probes = tgt.select("*", lo.alias("_lo"), hi.alias("_hi"))
+    # Inner buckets (strictly between the end buckets) and end buckets are disjoint, and an item has
+    # one price, so every (target, item) pair is found once.
     inner_buckets = F.when(F.col("_hi") - F.col("_lo") >= 2, F.sequence(F.col("_lo") + 1, F.col("_hi") - 1)) \
         .otherwise(F.array().cast("array<long>"))
     inner_probe = probes.select("*", F.explode(inner_buckets).alias("fb"))
@@ -170,7 +172,7 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
            .when(F.col("category_l1") == F.col("t1"), 0.5).otherwise(0.0))
     price_score = (F.col("price") - F.col("t_price")) / F.col("t_price")
     pop_score = F.log1p(F.col("purchase_count").cast("double"))
-    scored = rows.dropDuplicates(["target_id", "item_id"]).withColumns(
+    scored = rows.withColumns(
         {"category_score": cat, "price_score": price_score, "popularity_score": pop_score}).withColumn(
         "upsell_score", F.lit(0.5) * F.col("category_score") + F.lit(0.3) * F.col("price_score")
         + F.lit(0.2) * F.col("popularity_score"))
