@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from compare import assert_same
 
 from cartograph.functions import parse_price, size_rank
 from cartograph.operators import carts as ct

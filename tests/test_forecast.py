@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from compare import assert_same
 
 from cartograph.operators import forecast as fc
 from cartograph.plans import forecast as f

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same
+from compare import assert_same
 
 from cartograph.operators import graph as gr
 from cartograph.plans import graph as g

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 
 from cartograph.plans import catalog as c
 from cartograph.plans import forecast as f
