@@ -42,16 +42,20 @@ def build_graph(spark: SparkSession, folder: str, formula: str = "lift", min_coo
                 only_positive_lift: bool = True, max_outgoing: int = 2,
                 max_baskets: int | None = None) -> GraphParts:
     """Chain the graph operators. Without sampling, eligible lines go straight into the per-basket
-    category sets (one shuffle by basket); with sampling the distinct basket categories come first."""
+    category sets (one shuffle by basket); with sampling the distinct basket categories come first.
+    N, support and pair counts come from one pass and are checkpointed (the table is bounded by the
+    number of categories squared), so every later step reads that small table."""
     tx, dim = transactions(spark, folder), dimension(spark, folder)
     if max_baskets:
         source = gr.sample_baskets(gr.basket_categories(tx, dim), max_baskets)
     else:
         source = gr._keyed_lines(tx, dim)
     multi = gr.multi_category_baskets(source)
-    n = gr.basket_count(multi)
-    support = gr.category_support(multi)
-    metrics = gr.edge_metrics(gr.category_pairs(multi, min_cooccur), support, n)
+    ensure_checkpoint_dir(spark)
+    counts = gr.graph_counts(multi).checkpoint()
+    n = gr.n_of(counts)
+    support = gr.support_of(counts)
+    metrics = gr.edge_metrics(gr.pairs_of(counts, min_cooccur), support, n)
     edges = gr.category_edges(metrics, formula, only_positive_lift)
     return GraphParts(multi, n, support, metrics, edges, gr.limit_outgoing(edges, max_outgoing))
 
@@ -76,6 +80,10 @@ def category_pairs(spark: SparkSession, folder: str, min_cooccur: int = 50) -> D
     return gr.category_pairs(multi_category_baskets(spark, folder), min_cooccur)
 
 
+def graph_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return gr.graph_counts(multi_category_baskets(spark, folder))
+
+
 def category_edge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return build_graph(spark, folder).metrics
 
