@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartograph.operators import carts as ct
 from cartograph.operators import catalog as cat
 from cartograph.operators import search as se
+from cartograph.functions import trim_ws
 from cartograph.plans import inputs
 from cartograph.sources import union_transactions
 from cartograph.plans.storefront import CANONICAL_ITEMS_SQL
@@ -41,6 +42,32 @@ def search_log_matches(spark: SparkSession, folder: str) -> DataFrame:
     return se.search_matches(inputs.search_log(spark, folder), products)
 
 
+def search_zero_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Search texts (trimmed, lowercased) that returned no active product, with how often they were
+    typed: the catalog gaps customers run into."""
+    searches = inputs.search_log(spark, folder)
+    items = inputs.catalog(spark, folder).withColumn("_pid", F.struct(*[F.col(c) for c in ORDER_COLS]))
+    matches = se.search_matches(searches, cat.build_products(items, passthrough=["_pid"]))
+    empty = searches.join(matches.where(F.col("matches") == 0), "search_id", "left_semi")
+    return (empty.groupBy(F.lower(trim_ws(F.col("query_text"))).alias("query_text"))
+            .agg(F.count(F.lit(1)).alias("searches")))
+
+
+def view_purchase_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewed item: distinct product views, units sold in the current period and units per view.
+
+    Views are deduplicated by view_id (tracker double-fires); both sides are aggregated per item before
+    the join, so the join is between two per-item tables.
+    """
+    views = (inputs.product_views(spark, folder).where(F.col("item_id").isNotNull())
+             .groupBy("item_id").agg(F.countDistinct("view_id").alias("views")))
+    sold = (inputs.current_lines(spark, folder).where(F.col("item_id").isNotNull())
+            .groupBy("item_id").agg(F.count(F.lit(1)).alias("units")))
+    joined = views.join(sold, "item_id", "left").withColumn("units", F.coalesce("units", F.lit(0)))
+    return joined.select("item_id", F.col("views").cast("long"), F.col("units").cast("long"),
+                         (F.col("units") / F.col("views")).alias("units_per_view"))
+
+
 def union_transaction_periods(spark: SparkSession, folder: str) -> DataFrame:
     return union_transactions(("archive_lines", inputs.archive_lines(spark, folder)),
                               ("basket_lines", inputs.current_lines(spark, folder)))
@@ -121,3 +148,17 @@ canon AS (""" + CANONICAL_ITEMS_SQL + """)
 SELECT l.cart_id, CAST(sum(l.units) AS BIGINT) AS units, CAST(sum(l.units * coalesce(c.price, 0.0)) AS DOUBLE) AS total
 FROM lines l LEFT JOIN canon c ON l.item_id = c.item_id GROUP BY l.cart_id
 """
+
+SEARCH_ZERO_RESULTS_SQL = """
+WITH m AS (""" + SEARCH_LOG_MATCHES_SQL + """)
+SELECT lower(trim(s.query_text)) AS query_text, count(*) AS searches
+FROM search_log s JOIN m ON s.search_id = m.search_id WHERE m.matches = 0 GROUP BY 1
+"""
+
+VIEW_PURCHASE_CONVERSION_SQL = """
+WITH v AS (SELECT item_id, count(DISTINCT view_id) AS views FROM product_views WHERE item_id IS NOT NULL GROUP BY 1),
+s AS (SELECT item_id, count(*) AS units FROM basket_lines WHERE item_id IS NOT NULL GROUP BY 1)
+SELECT v.item_id, CAST(v.views AS BIGINT) AS views, CAST(coalesce(s.units, 0) AS BIGINT) AS units,
+       coalesce(s.units, 0) / v.views AS units_per_view
+FROM v LEFT JOIN s ON v.item_id = s.item_id
+"""

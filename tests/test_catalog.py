@@ -20,6 +20,8 @@ CASES = [
     ("union_transaction_periods", c.UNION_TRANSACTION_PERIODS_SQL),
     ("cart_lines", c.CART_LINES_SQL),
     ("cart_totals_job", c.CART_TOTALS_SQL),
+    ("search_zero_results", c.SEARCH_ZERO_RESULTS_SQL),
+    ("view_purchase_conversion", c.VIEW_PURCHASE_CONVERSION_SQL),
 ]
 
 
