@@ -157,23 +157,24 @@ def forecast_page(predictions: DataFrame, page: int = 1, page_size: int = 20,
 def interleave_by_location(predictions: DataFrame) -> DataFrame:
     """Round-robin order over stores, each store's largest predicted qty first.
 
-    turn numbers a store's rows by qty desc, item_id asc (null as 'null'); position is the place in
-    (turn, store) order. Instead of a global sort, the position is computed per row from the small
-    array of per-store row counts: rows of earlier turns, Σ min(n_store, turn − 1), plus stores before
-    this one that reach this turn.
+    turn numbers a store's rows by qty desc, item_id asc (null as 'null'). The place of a row in
+    (turn, store) order is the number of rows of earlier turns plus its rank among the rows of its own
+    turn, so no global sort is needed: a turn holds at most one row per store, and the running count of
+    earlier turns is a cumulative sum over one row per turn.
     """
     loc = F.coalesce(F.col("location"), F.lit("null"))
     item = F.coalesce(F.col("item_id"), F.lit("null"))
     keyed = predictions.withColumn("_loc", loc)
     w = Window.partitionBy("_loc").orderBy(F.col("qty").desc(), item.asc(), F.col("item_id").asc_nulls_first())
     turned = keyed.withColumn("turn", F.row_number().over(w).cast("long"))
-    counts = keyed.groupBy("_loc").agg(F.count(F.lit(1)).alias("n"))
-    per_store = counts.select(F.collect_list(F.struct("_loc", "n"))).scalar()
-    turned = turned.withColumn("_stores", per_store)
-    turn, here = F.col("turn"), F.col("_loc")
-    before = F.aggregate(F.col("_stores"), F.lit(0).cast("long"), lambda acc, s: acc + F.least(s["n"], turn - 1)
-                         + F.when((s["_loc"] < here) & (s["n"] >= turn), F.lit(1)).otherwise(F.lit(0)))
-    return turned.select((before + 1).cast("long").alias("position"), "location", "item_id", "qty", "turn")
+    in_turn = turned.withColumn("_in_turn", F.row_number().over(Window.partitionBy("turn").orderBy("_loc")))
+    # One row per turn: bounded by the largest number of predictions of one store.
+    per_turn = turned.groupBy("turn").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = per_turn.select("turn", F.coalesce(F.sum("_n").over(
+        Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"))
+    placed = in_turn.join(earlier, "turn")
+    return placed.select((F.col("_earlier") + F.col("_in_turn")).cast("long").alias("position"), "location",
+                         "item_id", "qty", "turn")
 
 
 def forecast_summary(predictions: DataFrame, errors: DataFrame, items_file: str, transactions_file: str) -> DataFrame:
