@@ -49,12 +49,12 @@ def basket_items(tx: DataFrame, distinct_items: bool = False) -> DataFrame:
     """Long form of the baskets of 2+ lines: (basket, item_id, m, n_lines, n_items).
 
     m is the item's lines in the basket (1 with ``distinct_items``), n_lines the basket's lines and
-    n_items its distinct items. The lines are shuffled once by basket; the per-item aggregation and the
-    per-basket window both reuse that partitioning. A basket never becomes one array here, so a huge
-    basket (a guest customer, a missing timestamp) costs one row per distinct item.
+    n_items its distinct items. Lines are first counted per (basket, item) with map-side partial
+    aggregation, so even a basket holding a large share of all lines (a guest customer, a missing
+    timestamp) reaches the per-basket window as one row per distinct item, never as raw lines in one
+    task, and never as one array.
     """
-    lines = sales_lines(tx).repartition(BASKET)
-    counted = lines.groupBy(BASKET, "item_id").agg(F.count(F.lit(1)).alias("lines"))
+    counted = sales_lines(tx).groupBy(BASKET, "item_id").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy(BASKET)
     sized = counted.withColumns({
         "n_lines": F.sum("lines").over(w),

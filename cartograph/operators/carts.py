@@ -29,7 +29,8 @@ def cart_lines(events: DataFrame) -> DataFrame:
     last_remove = (ev.where(F.col("action") == "remove").groupBy("cart_id", "item_id")
                    .agg(F.max("seq").alias("_last_remove")))
     adds = ev.where(F.col("action") == "add")
-    after = adds.join(last_remove, ["cart_id", "item_id"], "left").where(
+    # Both sides grow with the events; keep it a shuffle join whatever the compressed input size suggests.
+    after = adds.join(last_remove.hint("shuffle_hash"), ["cart_id", "item_id"], "left").where(
         F.col("_last_remove").isNull() | (F.col("seq") > F.col("_last_remove")))
     return after.groupBy("cart_id", "item_id").agg(F.count(F.lit(1)).alias("units"))
 
