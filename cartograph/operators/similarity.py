@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions import top_k
@@ -140,9 +140,9 @@ def _probes(targets: DataFrame, levels: dict[str, str], rules: Rules, k: int,
         .where(F.col("lk").isNotNull())
     # Lowest score the k-th ranked item can have: the tier of the most specific level whose group
     # holds more than k candidates (the target itself may be one of them).
-    floor_score = (lvl_rows.join(counts, "lk", "left")
-                   .groupBy("target_id").agg(F.max(F.when(F.col("n") > k, F.col("tier"))).alias("s_min")))
-    rows = lvl_rows.join(floor_score, "target_id").withColumn("s_min", F.coalesce("s_min", F.lit(0)))
+    per_target = Window.partitionBy("target_id")
+    rows = (lvl_rows.join(counts, "lk", "left")
+            .withColumn("s_min", F.coalesce(F.max(F.when(F.col("n") > k, F.col("tier"))).over(per_target), F.lit(0))))
     tier, s_min = F.col("tier"), F.col("s_min")
 
     def need(band: int | Column) -> Column:

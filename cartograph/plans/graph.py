@@ -49,7 +49,7 @@ def build_graph(spark: SparkSession, folder: str, formula: str = "lift", min_coo
     if max_baskets:
         source = gr.sample_baskets(gr.basket_categories(tx, dim), max_baskets)
     else:
-        source = gr._keyed_lines(tx, dim)
+        source = gr.eligible_lines(tx, dim)
     multi = gr.multi_category_baskets(source)
     ensure_checkpoint_dir(spark)
     counts = gr.graph_counts(multi).checkpoint()
@@ -69,7 +69,7 @@ def sample_baskets(spark: SparkSession, folder: str, n: int = 5000) -> DataFrame
 
 
 def multi_category_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.multi_category_baskets(gr._keyed_lines(transactions(spark, folder), dimension(spark, folder)))
+    return gr.multi_category_baskets(gr.eligible_lines(transactions(spark, folder), dimension(spark, folder)))
 
 
 def category_support(spark: SparkSession, folder: str) -> DataFrame:
