@@ -1,4 +1,10 @@
-"""A stored table kept current per micro-batch: each batch writes its changed keys to its own folder."""
+"""A stored table kept current per micro-batch.
+
+Each batch writes only its changed keys to its own folder (``batch_id=N``, rewritten if the batch is
+replayed). Every ``compact_every`` batches the current table is written once more as a snapshot
+(``<table>__snapshot/version=N``); readers take the latest snapshot and only the batches after it, so
+reading stays proportional to the table, not to its history.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +14,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+COMPACT_EVERY = 20
 
-def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Write one micro-batch's changed rows; a replayed batch id overwrites its own folder only."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table))
 
-
-def current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Latest row per key over all written batches (an empty table before the first batch)."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(table)
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
+            return None
         raise
+
+
+def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[int | None, DataFrame | None]:
+    snaps = _read(spark, f"{table}__snapshot")
+    if snaps is None:
+        return None, None
+    versions = snaps.select("version").distinct()
+    if before is not None:
+        versions = versions.where(F.col("version") <= before)
+    row = versions.agg(F.max("version").alias("v")).first()
+    if row is None or row["v"] is None:
+        return None, None
+    v = int(row["v"])
+    return v, snaps.where(F.col("version") == v).drop("version")
+
+
+def current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
+            upto: int | None = None) -> DataFrame:
+    """Latest row per key: the newest snapshot plus every batch written after it."""
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    version, snapshot = _latest_snapshot(spark, table, upto)
+    log = _read(spark, table)
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot.select(*keys, *values, F.lit(version).cast("long").alias("batch_id")))
+    if log is not None:
+        recent = log if version is None else log.where(F.col("batch_id") > version)
+        if upto is not None:
+            recent = recent.where(F.col("batch_id") <= upto)
+        parts.append(recent.select(*keys, *values, "batch_id"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+
+
+def write_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str] = (),
+                schema: StructType | None = None, compact_every: int = COMPACT_EVERY) -> None:
+    """Write one micro-batch's changed rows; every ``compact_every`` batches also write a snapshot."""
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table))
+    if schema is not None and keys and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        spark = batch.sparkSession
+        snap = current(spark, table, keys, schema, upto=batch_id)
+        (snap.withColumn("version", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(f"{table}__snapshot"))

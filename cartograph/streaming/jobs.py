@@ -49,9 +49,10 @@ def running_popularity(spark: SparkSession, lines_folder: str, base: str, patter
     table = f"{base}/counts"
     counts = (file_stream(spark, lines_folder, pattern, LINE_SCHEMA, files_per_batch)
               .groupBy("item_id").agg(F.count(F.lit(1)).alias("purchase_count")))
-    _run(counts, lambda df, bid: changelog.write_batch(df, bid, table), f"{base}/checkpoint")
     schema = StructType([StructField("item_id", StringType()), StructField("purchase_count", LongType())])
-    return changelog.current(spark, table, ["item_id"], schema)
+    keys = ["item_id"]
+    _run(counts, lambda df, bid: changelog.write_batch(df, bid, table, keys, schema), f"{base}/checkpoint")
+    return changelog.current(spark, table, keys, schema)
 
 
 def running_weekly_sales(spark: SparkSession, lines_folder: str, base: str, origin: dt.date = WEEK_ORIGIN,
@@ -65,10 +66,11 @@ def running_weekly_sales(spark: SparkSession, lines_folder: str, base: str, orig
               .where(F.col("updated_date").isNotNull())
               .groupBy("location", "item_id", week_of(F.to_date("updated_date"), F.lit(origin)).alias("week"))
               .agg(F.count(F.lit(1)).alias("qty")))
-    _run(weekly, lambda df, bid: changelog.write_batch(df, bid, table), f"{base}/checkpoint")
     schema = StructType([StructField("location", StringType()), StructField("item_id", StringType()),
                          StructField("week", LongType()), StructField("qty", LongType())])
-    return changelog.current(spark, table, ["location", "item_id", "week"], schema)
+    keys = ["location", "item_id", "week"]
+    _run(weekly, lambda df, bid: changelog.write_batch(df, bid, table, keys, schema), f"{base}/checkpoint")
+    return changelog.current(spark, table, keys, schema)
 
 
 def running_cart_lines(spark: SparkSession, events_folder: str, base: str, pattern: str = "cart_events*.parquet",
@@ -89,8 +91,9 @@ def running_cart_lines(spark: SparkSession, events_folder: str, base: str, patte
         F.collect_set(F.when(F.col("action") == "add", F.col("seq"))).alias("adds"))
     units = F.size(F.filter("adds", lambda s: F.col("last_remove").isNull() | (s > F.col("last_remove"))))
     lines = state.select("cart_id", "item_id", units.cast("long").alias("units"))
-    _run(lines, lambda df, bid: changelog.write_batch(df, bid, table), f"{base}/checkpoint")
     schema = StructType([StructField("cart_id", StringType()), StructField("item_id", StringType()),
                          StructField("units", LongType())])
-    return changelog.current(spark, table, ["cart_id", "item_id"], schema).where(F.col("units") > 0)
+    keys = ["cart_id", "item_id"]
+    _run(lines, lambda df, bid: changelog.write_batch(df, bid, table, keys, schema), f"{base}/checkpoint")
+    return changelog.current(spark, table, keys, schema).where(F.col("units") > 0)
 

@@ -62,3 +62,21 @@ def test_pair_counts_survive_restart_and_split_baskets(spark, sf001):
     assert_same(got, sf001, sf.ITEM_PAIR_COUNTS_SQL)
     again = incremental_pair_counts(spark, first, base)
     assert rows_of(again) == rows_of(got)
+
+
+def test_change_log_compaction_keeps_latest_rows(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from cartograph.streaming import changelog
+
+    table = os.path.join(_base(), "t")
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    expected = {}
+    for batch_id in range(7):
+        rows = [(f"k{(batch_id * 3 + j) % 5}", batch_id * 10 + j) for j in range(3)] + [(None, batch_id)]
+        for key, value in rows:
+            expected[key] = value
+        changelog.write_batch(spark.createDataFrame(rows, schema), batch_id, table, ["k"], schema, compact_every=3)
+    got = {r.k: r.v for r in changelog.current(spark, table, ["k"], schema).collect()}
+    assert got == expected
+    assert os.path.isdir(table + "__snapshot/version=5")
