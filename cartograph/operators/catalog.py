@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartograph.functions import is_blank, parse_price, size_rank, word_tokens
+from cartograph.functions import parse_price, size_rank, word_tokens
 from cartograph.sources.tables import ORDER_COLS
 
 ITEM_COLUMNS = ("item_id", "price", "category_l1", "category_l2", "category_l3", "category", "brand",

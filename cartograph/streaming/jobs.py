@@ -10,7 +10,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cartograph.functions import trim_ws
 from cartograph.operators.forecast import week_of
-from cartograph.session import work_dir
 from cartograph.streaming import changelog
 
 LINE_SCHEMA = StructType([StructField("customer_id", LongType()), StructField("item_id", StringType()),
