@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartograph.functions import dedupe_top_k, round_half_up, top_k
 from cartograph.operators import similarity as sim
+from cartograph.session import materialize
 
 ITEM_LEVELS = {"l3": "category_l3", "l2": "category_l2", "l1": "category_l1", "any": "any"}
 
@@ -65,6 +66,7 @@ def similar_items(items: DataFrame, targets: DataFrame | None = None, k: int = 1
                      F.col("category_l1").alias("t_category_l1"))
     cands = items.where(F.col("sale_status") == 1).select("item_id", "price", "category_l1", "category_l2",
                                                           "category_l3", F.lit("").alias("any"))
+    cands = materialize(cands)
     pairs = sim.candidate_ids(tgt, cands, ITEM_LEVELS, sim.ITEM_RULES, k)
     rows = pairs.join(tgt, "target_id").join(cands, "item_id").where(F.col("item_id") != F.col("target_id"))
     tier = _tier(F.col("category_l3"), F.col("category_l2"), F.col("category_l1"), F.col("t_category_l3"),
@@ -103,8 +105,8 @@ def similar_products(products: DataFrame, targets: DataFrame, k: int = 10) -> Da
     tgt = first.select(F.col("id").alias("target_id"), F.col("t.price").alias("t_price"),
                        F.col("t.category_l3").alias("t_category_l3"), F.col("t.category_l2").alias("t_category_l2"),
                        F.col("t.l1_or_category").alias("t_l1_or_category"))
-    cands = prod.where(F.col("sale_status") == 1).select(F.col("id").alias("item_id"), "price", "category_l3",
-                                                         "category_l2", "l1_or_category", F.lit("").alias("any"))
+    cands = materialize(prod.where(F.col("sale_status") == 1).select(
+        F.col("id").alias("item_id"), "price", "category_l3", "category_l2", "l1_or_category", F.lit("").alias("any")))
     pairs = sim.candidate_ids(tgt, cands, PRODUCT_LEVELS, sim.PRODUCT_RULES, k)
     rows = pairs.join(tgt, "target_id").join(cands, "item_id").where(F.col("item_id") != F.col("target_id"))
     tier = _tier(F.col("category_l3"), F.col("category_l2"), F.col("l1_or_category"), F.col("t_category_l3"),
@@ -144,9 +146,9 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
                      F.col("category_l3").alias("t3"), F.col("category_l2").alias("t2"), F.col("category_l1").alias("t1"))
     r = float(UPSELL_BUCKETS_PER_LN)
     delta = 0.3 * 2.0 * (1.0 - math.exp(-1.0 / r))
-    cands = active.select("item_id", "price", "category_l1", "category_l2", "category_l3", "purchase_count",
-                          F.floor(F.log("price") * F.lit(r)).cast("long").alias("fb"),
-                          (F.lit(0.2) * F.log1p(F.col("purchase_count").cast("double"))).alias("_pop"))
+    cands = materialize(active.select("item_id", "price", "category_l1", "category_l2", "category_l3",
+                                      "purchase_count", F.floor(F.log("price") * F.lit(r)).cast("long").alias("fb"),
+                                      (F.lit(0.2) * F.log1p(F.col("purchase_count").cast("double"))).alias("_pop")))
 
     def slack_keep(df: DataFrame, group: list[str], slack: float) -> DataFrame:
         w = (Window.partitionBy(*group).orderBy(F.col("_pop").desc())

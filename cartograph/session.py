@@ -48,3 +48,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/cartograph/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint a small intermediate table that several later steps read, into the shared folder.
+
+    It is computed once and later steps read the written copy, so the plan above it is not repeated
+    and a lost executor cannot take it along.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
