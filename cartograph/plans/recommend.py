@@ -65,15 +65,29 @@ def upsell_by_size_larger_only(spark: SparkSession, folder: str, k: int = 10) ->
                              k, larger_only=True)
 
 
-def recommendations_cli_job(spark: SparkSession, folder: str) -> DataFrame:
-    """For every catalog item: bought-together, similar-item and price-upsell lists in one table."""
+METHODS = ("fbt", "similar", "upsell")
+
+
+def recommendations_cli_job(spark: SparkSession, folder: str, methods=METHODS) -> DataFrame:
+    """For every catalog item: bought-together, similar-item and price-upsell lists in one table.
+
+    ``methods`` picks which lists to build; only the chosen ones are computed.
+    """
+    unknown = set(methods) - set(METHODS)
+    if unknown:
+        raise ValueError(f"unknown methods {sorted(unknown)}; choose from {METHODS}")
     targets = catalog_targets(spark, folder)
     canonical = _canonical(spark, folder)
-    fbt = rc.fbt_lookup(sf.rules(spark, folder), targets).withColumnRenamed("confidence", "score")
-    similar = rc.similar_items(canonical, targets, 15).withColumnRenamed("similarity_score", "score")
-    upsell = rc.upsell_by_price(canonical, bk.popularity(inputs.current_lines(spark, folder)), targets, 10) \
-        .withColumnRenamed("upsell_score", "score")
-    return rc.recommend_all({"fbt": fbt, "similar": similar, "upsell": upsell})
+    parts = {}
+    if "fbt" in methods:
+        parts["fbt"] = rc.fbt_lookup(sf.rules(spark, folder), targets).withColumnRenamed("confidence", "score")
+    if "similar" in methods:
+        parts["similar"] = rc.similar_items(canonical, targets, 15).withColumnRenamed("similarity_score", "score")
+    if "upsell" in methods:
+        popularity = bk.popularity(inputs.current_lines(spark, folder))
+        parts["upsell"] = rc.upsell_by_price(canonical, popularity, targets, 10).withColumnRenamed(
+            "upsell_score", "score")
+    return rc.recommend_all(parts)
 
 
 def storefront_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

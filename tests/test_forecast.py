@@ -85,3 +85,18 @@ def test_single_week_and_no_date_fail(spark):
 def test_interleave_positions_are_a_permutation(spark, sf001):
     rows = f.interleave_by_location(spark, sf001).select("position").collect()
     assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_pages_partition_the_ordered_predictions(spark, sf001):
+    pred = f.predictions(spark, sf001)
+    first = fc.forecast_page(pred, 1, 200, "1002").collect()
+    pages = first[0].total_pages
+    seen = []
+    for page in range(1, pages + 1):
+        rows = fc.forecast_page(pred, page, 200, "1002").collect()
+        assert all(r.page == page for r in rows)
+        seen += [(r.rank, r.location, r.item_id) for r in rows]
+    ordered = sorted(((r.item_id or "None", r.location or "None", r.item_id, r.location)
+                      for r in pred.where("location = '1002'").collect()), key=repr)
+    assert [s[0] for s in seen] == list(range(1, len(ordered) + 1))
+    assert [(s[2], s[1]) for s in seen] == [(o[2], o[3]) for o in ordered]
