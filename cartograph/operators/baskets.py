@@ -33,16 +33,17 @@ def build_baskets(tx: DataFrame) -> DataFrame:
     """One row per basket of two or more lines: customer_id, updated_date, n_lines and the sorted
     item list (one entry per line, nulls first).
 
-    ``collect_list`` skips nulls, so items are collected wrapped in a struct and unwrapped after.
+    Lines are first counted per (basket, item) with map-side combine, so the shuffle carries one row per
+    distinct item of a basket; the list is then expanded from the counts. Items are wrapped in a struct
+    because ``collect_list`` skips nulls.
     """
-    lines = sales_lines(tx)
-    grouped = lines.groupBy(BASKET).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sort_array(F.transform(F.collect_list(F.struct("item_id")), lambda s: s["item_id"])).alias("items"),
-    )
+    counted = sales_lines(tx).groupBy(BASKET, "item_id").agg(F.count(F.lit(1)).alias("m"))
+    grouped = counted.groupBy(BASKET).agg(
+        F.sum("m").alias("n_lines"), F.collect_list(F.struct("item_id", "m")).alias("_items"))
+    items = F.sort_array(F.flatten(F.transform("_items", lambda s: F.array_repeat(s["item_id"], s["m"].cast("int")))))
     return grouped.where(F.col("n_lines") >= 2).select(
         F.col("basket.customer_id").alias("customer_id"), F.col("basket.updated_date").alias("updated_date"),
-        "n_lines", "items")
+        F.col("n_lines").cast("long"), items.alias("items"))
 
 
 def basket_items(tx: DataFrame, distinct_items: bool = False) -> DataFrame:

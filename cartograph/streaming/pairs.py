@@ -64,9 +64,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
     if store is None:
         old = delta.limit(0).select(BASKET, "item_id", "day", F.lit(0).cast("long").alias("m"))
     else:
-        recent = store.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-        old = (recent.groupBy(BASKET, "item_id", "day").agg(F.max_by("m", "batch_id").alias("m"))
-               .join(delta.select(BASKET).distinct(), BASKET, "left_semi"))
+        recent = (store.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+                  .join(delta.select(BASKET).distinct(), BASKET, "left_semi"))
+        old = recent.groupBy(BASKET, "item_id", "day").agg(F.max_by("m", "batch_id").alias("m"))
     merged = (old.select(key, "day", "m").join(delta.select(key, F.col("day").alias("_d"), "dm"), "_bi", "full")
               .select(F.col("_bi." + BASKET).alias(BASKET), F.col("_bi.item_id").alias("item_id"),
                       F.coalesce("day", "_d").alias("day"),
