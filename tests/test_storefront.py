@@ -68,3 +68,41 @@ def test_null_keys_form_baskets(spark):
         "customer_id", "item_id", "cast(ts as timestamp_ntz) as updated_date")
     got = sorted(((r.customer_id, r.n_lines, tuple(r.items)) for r in bk.build_baskets(tx).collect()), key=repr)
     assert got == sorted([(None, 2, ("A", "B")), ("7", 2, (None, "A"))], key=repr)
+
+
+def test_approx_top_sellers_meet_the_error_bound(spark, sf001):
+    from compare import duck_rows
+
+    exact = dict(duck_rows(sf001, f"SELECT * FROM ({sf.POPULARITY_SQL}) WHERE item_id IS NOT NULL",
+                           ["item_id", "purchase_count"]))
+    n = duck_rows(sf001, "SELECT count(*) AS c FROM basket_lines", ["c"])[0][0]
+    eps = 0.001
+    got = {r.item_id: r.purchase_count for r in sf.popularity_topk_approx(spark, sf001).collect()}
+    assert len(got) == min(100, len(exact)) and None not in got
+    assert all(abs(c - exact[i]) <= eps * n for i, c in got.items())
+    hundredth = sorted(exact.values(), reverse=True)[99]
+    assert all(i in got for i, c in exact.items() if c > hundredth + 2 * eps * n)
+
+
+def test_forecast_summary_record(spark, sf001):
+    from cartograph.plans import forecast as f
+
+    row = f.forecast_meta_job(spark, sf001).collect()[0]
+    mae = f.forecast_mae(spark, sf001).collect()[0].mae
+    assert row.mae == round(mae + 1e-12, 4) or abs(row.mae - mae) < 5e-5
+    assert row.total_rows == f.predictions(spark, sf001).count()
+    assert (row.items_file, row.transactions_file) == ("catalog_items.parquet", "basket_lines.parquet")
+    assert row.generated_at is not None
+
+
+def test_nightly_refresh_writes_every_artifact(spark, sf0001):
+    from cartograph.plans import forecast as f
+    from cartograph.plans import graph as g
+    from cartograph.plans.refresh import nightly_refresh
+
+    got = {r.step: (r.order, r.rows) for r in nightly_refresh(spark, sf0001).collect()}
+    assert [s for s, _ in sorted(got.items(), key=lambda x: x[1][0])] == \
+        ["products", "popularity", "fbt_rules", "category_graph", "forecast"]
+    assert got["fbt_rules"][1] == sf.rules(spark, sf0001).count()
+    assert got["category_graph"][1] == g.lift_graph(spark, sf0001).count()
+    assert got["forecast"][1] == f.predictions(spark, sf0001).count()
