@@ -86,3 +86,31 @@ def test_out_degree_cap_and_unmirrored_zero_cap(spark):
 def _folder(spark):
     import os
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+def _edges(spark, pairs):
+    rows = [(a, b, 1, 1, 1, 0.5, 0.5, 2.0, w) for a, b, w in pairs]
+    return spark.createDataFrame(rows, "source string, target string, count_ab long, count_a long, count_b long, "
+                                       "p_b_given_a double, p_a_given_b double, lift double, weight double")
+
+
+def test_neighbourhood_hops_and_absent_seeds(spark):
+    from cartograph.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    edges = _edges(spark, [("A", "B", 1.0), ("B", "C", 1.0), ("C", "D", 1.0), ("E", "F", 1.0)])
+    got = {r.node: r.distance for r in gr.neighbourhood(edges, ["A", "Z"], hops=2).collect()}
+    assert got == {"A": 0, "B": 1, "C": 2}
+    assert gr.neighbourhood(edges, ["Z"], hops=2).count() == 0
+    got = {r.node: r.distance for r in gr.neighbourhood(edges, ["D", "A"], hops=1).collect()}
+    assert got == {"A": 0, "D": 0, "B": 1, "C": 1}
+
+
+def test_select_nodes_by_node_and_by_edge(spark):
+    edges = _edges(spark, [("A", "B", 1.0), ("C", "A", 1.0), ("C", "D", 1.0)])
+    nodes = spark.createDataFrame([("A", 3, 1.0), ("B", 2, 1.0), ("X", 1, 1.0)], "id string, count long, size double")
+    assert {r.node for r in gr.select_nodes(nodes, edges, "node", "id", ["A", "X", "Q"]).collect()} == {"A", "X"}
+    assert {r.node for r in gr.select_nodes(nodes, edges, "edge", "source", ["C"]).collect()} == {"A", "C", "D"}
+    assert {r.node for r in gr.select_nodes(nodes, edges, "edge", "target", ["A"]).collect()} == {"A", "C"}
+    with pytest.raises(ValueError):
+        gr.select_nodes(nodes, edges, "both", "id", ["A"])
