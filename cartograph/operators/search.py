@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartograph.functions import is_blank
+from cartograph.session import materialize
 
 GRAM = 3
 
@@ -49,26 +50,30 @@ def search_matches(searches: DataFrame, products: DataFrame) -> DataFrame:
 
     blank = is_blank(F.col("query_text"))
     typed = searches.select("search_id", "query_text", blank.alias("_blank"))
-    texts = (typed.where(~F.col("_blank")).select("query_text").distinct()
-             .select("query_text", F.explode(F.array(
-                 F.struct(F.lit("t").alias("kind"), F.lower("query_text").alias("needle")),
-                 F.struct(F.lit("i").alias("kind"), F.col("query_text").alias("needle")))).alias("q"))
-             .select("query_text", "q.kind", "q.needle"))
-    probes = texts.select("query_text", "kind", "needle", F.explode(F.when(
+    # Each distinct text gets a stable id (the table is checkpointed), so gram rows carry the id and
+    # never the text: a pasted text of L characters costs L small rows, not L copies of itself.
+    texts = materialize(typed.where(~F.col("_blank")).select("query_text").distinct()
+                        .withColumn("_tid", F.monotonically_increasing_id()))
+    needles = texts.select("_tid", F.explode(F.array(
+        F.struct(F.lit("t").alias("kind"), F.lower("query_text").alias("needle")),
+        F.struct(F.lit("i").alias("kind"), F.col("query_text").alias("needle")))).alias("q")) \
+        .select("_tid", "q.kind", "q.needle")
+    probes = needles.select("_tid", "kind", F.explode(F.when(
         F.length("needle") >= GRAM, F.array_distinct(_windows(F.col("needle"), GRAM))).otherwise(F.array("needle")))
         .alias("gram"))
     rated = probes.join(df_gram, ["kind", "gram"], "left")
-    rarest = rated.groupBy("query_text", "kind", "needle").agg(
+    rarest = rated.groupBy("_tid", "kind").agg(
         F.min_by(F.struct(F.coalesce(F.col("freq"), F.lit(0)).alias("freq"), "gram"),
                  F.struct(F.coalesce(F.col("freq"), F.lit(0)), "gram")).alias("pick"))
-    hits = (rarest.where(F.col("pick.freq") > 0).select("query_text", "kind", "needle", F.col("pick.gram").alias("gram"))
-            .join(index, ["kind", "gram"]).join(active, "_pid"))
+    hits = (rarest.where(F.col("pick.freq") > 0).select("_tid", "kind", F.col("pick.gram").alias("gram"))
+            .join(index, ["kind", "gram"]).join(needles, ["_tid", "kind"]).join(active, "_pid"))
     ok = F.when(F.col("kind") == "t",
                 F.coalesce(F.col("lname").contains(F.col("needle")), F.lit(False))
                 | F.coalesce(F.col("lcat").contains(F.col("needle")), F.lit(False))) \
         .otherwise(F.coalesce(F.col("id").contains(F.col("needle")), F.lit(False)))
-    per_text = (hits.where(ok).select("query_text", "_pid").distinct()
-                .groupBy("query_text").agg(F.count(F.lit(1)).alias("_n")))
+    per_tid = (hits.where(ok).select("_tid", "_pid").distinct()
+               .groupBy("_tid").agg(F.count(F.lit(1)).alias("_n")))
+    per_text = texts.join(per_tid, "_tid").select("query_text", "_n")
     counted = typed.join(per_text, "query_text", "left")
     matches = F.when(F.col("_blank"), n_active).otherwise(F.coalesce(F.col("_n"), F.lit(0)))
     return counted.select("search_id", matches.cast("long").alias("matches"))
