@@ -139,27 +139,33 @@ def select_graph_nodes(spark: SparkSession, folder: str, on: str = "edge", colum
     return gr.select_nodes(graph_render_nodes(spark, folder), lift_graph(spark, folder), on, column, values)
 
 
-def _graph_job(spark: SparkSession, folder: str, formula: str, out_dir: str | None) -> DataFrame:
-    """Write edges (Parquet), ranked targets per source (JSON) and the run summary (JSON).
-
-    The pruned edges are written first and the other artifacts are read from that table, so the basket
-    scan and shuffle run once per job.
+def category_graph_job(spark: SparkSession, folder: str, out_dir: str | None = None, formula: str = "lift",
+                       min_cooccur: int = 50, only_positive_lift: bool = True, max_outgoing: int = 2,
+                       max_baskets: int | None = None, topk: int = 10) -> DataFrame:
+    """Build the category graph and write edges (Parquet), ranked targets per source (JSON) and the run
+    summary (JSON): N, undirected edges before pruning, directed edges kept and sources.
+
+    The pruned edges are written first and the other artifacts are read from that table; N, support
+    and pair counts are checkpointed, so the basket scan and shuffle run once per job.
     """
     base = out_dir.rstrip("/") if out_dir else work_dir(spark, f"category_graph_{formula}")
-    parts = build_graph(spark, folder, formula=formula)
+    parts = build_graph(spark, folder, formula=formula, min_cooccur=min_cooccur,
+                        only_positive_lift=only_positive_lift, max_outgoing=max_outgoing, max_baskets=max_baskets)
     write_table(parts.pruned, f"{base}/edges")
     pruned = read_table(spark, f"{base}/edges")
-    write_records(gr.nested_recommendations(gr.category_recommendations(pruned)), f"{base}/recommendations")
+    write_records(gr.nested_recommendations(gr.category_recommendations(pruned, topk)), f"{base}/recommendations")
     write_records(gr.graph_summary(parts.n, parts.edges, pruned), f"{base}/summary")
     return pruned
 
 
 def category_graph_lift_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return _graph_job(spark, folder, "lift", out_dir)
+    """Lift-weighted graph: count_ab ≥ 50, lift > 1, two targets per source."""
+    return category_graph_job(spark, folder, out_dir, formula="lift")
 
 
 def category_graph_basic_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return _graph_job(spark, folder, "basic", out_dir)
+    """Basic-weighted graph: count_ab ≥ 50, lift > 1, two targets per source."""
+    return category_graph_job(spark, folder, out_dir, formula="basic")
 
 
 # Reference SQL (DuckDB dialect) for the graph queries, built from shared common table expressions.
