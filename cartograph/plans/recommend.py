@@ -68,15 +68,24 @@ def upsell_by_size_larger_only(spark: SparkSession, folder: str, k: int = 10) ->
 METHODS = ("fbt", "similar", "upsell")
 
 
-def recommendations_cli_job(spark: SparkSession, folder: str, methods=METHODS) -> DataFrame:
-    """For every catalog item: bought-together, similar-item and price-upsell lists in one table.
+def _only(spark: SparkSession, targets: DataFrame, item_ids) -> DataFrame:
+    """Restrict a target table to the given ids (all targets when ``item_ids`` is None)."""
+    if item_ids is None:
+        return targets
+    wanted = spark.createDataFrame([(str(i),) for i in item_ids], "target_id string")
+    return targets.join(wanted, "target_id", "left_semi")
+
+
+def recommendations_cli_job(spark: SparkSession, folder: str, methods=METHODS, item_ids=None) -> DataFrame:
+    """For every catalog item (or only ``item_ids``): bought-together, similar-item and price-upsell
+    lists in one table.
 
     ``methods`` picks which lists to build; only the chosen ones are computed.
     """
     unknown = set(methods) - set(METHODS)
     if unknown:
         raise ValueError(f"unknown methods {sorted(unknown)}; choose from {METHODS}")
-    targets = catalog_targets(spark, folder)
+    targets = _only(spark, catalog_targets(spark, folder), item_ids)
     canonical = _canonical(spark, folder)
     parts = {}
     if "fbt" in methods:
@@ -90,8 +99,10 @@ def recommendations_cli_job(spark: SparkSession, folder: str, methods=METHODS) -
     return rc.recommend_all(parts)
 
 
-def storefront_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The product page's three panels for every viewed item, computed from the JSON artifacts.
+def storefront_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                   item_ids=None) -> DataFrame:
+    """The product page's three panels for every viewed item (or only ``item_ids``), computed from the
+    JSON artifacts.
 
     Products and rules are written as JSON records first (as the nightly job publishes them), then read
     back the way the storefront loads them: products required, rules and popularity optional.
@@ -107,7 +118,7 @@ def storefront_recommendations_job(spark: SparkSession, folder: str, out_dir: st
     read_records(spark, f"{base}/popularity", sf.POPULARITY_SCHEMA, optional=True)
     pos = F.from_json("_pos", "struct<_src_file string, _src_row long>")
     products = cat.tag_sizes(products.withColumn("_pos", pos))
-    targets = viewed_targets(spark, folder)
+    targets = _only(spark, viewed_targets(spark, folder), item_ids)
     return rc.recommend_all({
         "fbt": rc.recommend_fbt(rules, products, targets),
         "similar": rc.similar_products(products, targets),

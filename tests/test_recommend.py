@@ -71,3 +71,12 @@ def test_size_upsell_hand_case(spark):
     assert got == {"S": (60.0, None, -1), "XL": (50.0, 2 / 6, 2), "U": (20.0, None, None), "O": (15.0, 1.0, None)}
     larger = {x.item_id for x in rc.upsell_by_size(rules, products, targets, larger_only=True).collect()}
     assert larger == {"XL"}
+
+
+def test_one_item_equals_its_slice_of_all_items(spark, sf001):
+    from compare import rows_of
+
+    target = "0510000000004"
+    one = r.recommendations_cli_job(spark, sf001, item_ids=[target])
+    every = r.recommendations_cli_job(spark, sf001).where(f"target_id = '{target}'")
+    assert rows_of(one) == rows_of(every) and one.count() > 0
