@@ -170,3 +170,46 @@ def test_pair_laws_on_random_baskets(spark):
     for (a, _b), c in pairs.items():
         got[a] = got.get(a, 0) + c
     assert got == {a: v for a, v in expect.items() if v > 0}
+
+
+def test_search_replay_equals_brute_force(spark):
+    from cartograph.operators.search import search_matches
+
+    rnd = random.Random(21)
+    alphabet = list("aăâbcdđeêghiklmnoôơpqrstuưvxyAĂĐÊÔƠƯ ") + ["ã", "ữ", "ầ", "😀", "Tã"]
+
+    def text(lo, hi):
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(lo, hi)))
+
+    products = [(f"05100{rnd.randint(0, 99):02d}", text(0, 30) if rnd.random() > 0.05 else None,
+                 rnd.choice(["Tã", "Sữa", "", None]), rnd.choice([0, 1, 1])) for _ in range(120)]
+    names = [p[1] for p in products if p[1]]
+    searches = []
+    for i in range(400):  # search texts made up for the test
+        kind = rnd.random()
+        if kind < 0.4 and names:
+            name = rnd.choice(names)
+            a = rnd.randint(0, len(name))
+            q = name[a:a + rnd.randint(1, 6)]
+            q = q.upper() if rnd.random() < 0.3 else q
+        elif kind < 0.55:
+            q = rnd.choice(["", "   ", None, "05100", "0510012", "😀"])
+        elif kind < 0.6:
+            q = text(300, 900)
+        else:
+            q = text(1, 4)
+        searches.append((i, q))
+    prod_df = spark.createDataFrame(products, "id string, name string, category string, sale_status int")
+    search_df = spark.createDataFrame(searches, "search_id long, query_text string")
+    got = {r.search_id: r.matches for r in search_matches(search_df, prod_df).collect()}
+    active = [p for p in products if p[3] == 1]
+    want = {}
+    for sid, q in searches:
+        if q is None or not q.strip():
+            want[sid] = len(active)
+            continue
+        low = q.lower()
+        want[sid] = sum(1 for pid, name, cat, _ in active
+                        if (name is not None and low in name.lower()) or (cat is not None and low in cat.lower())
+                        or q in pid)
+    assert got == want
