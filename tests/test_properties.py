@@ -213,3 +213,36 @@ def test_search_replay_equals_brute_force(spark):
                         if (name is not None and low in name.lower()) or (cat is not None and low in cat.lower())
                         or q in pid)
     assert got == want
+
+
+def test_cart_replay_equals_sequential_replay(spark):
+    from cartograph.operators.carts import cart_lines
+
+    rnd = random.Random(31)
+    events = []
+    for c in range(40):
+        seq = 0
+        for _ in range(rnd.randint(1, 25)):
+            seq += rnd.randint(1, 3)
+            action = rnd.choice(["add", "ADD", " add", "remove", "Remove ", "clear", None, "add"])
+            item = rnd.choice(["a", "b", "c", None])
+            events.append((f"cart{c:02d}", seq, item, action))
+            if rnd.random() < 0.2:
+                events.append((f"cart{c:02d}", seq, item, action))  # a client retry of the same event
+    rnd.shuffle(events)
+    df = spark.createDataFrame(events, "cart_id string, seq long, item_id string, action string")
+    got = {(r.cart_id, r.item_id): r.units for r in cart_lines(df).collect()}
+    want = {}
+    for cart in {e[0] for e in events}:
+        lines = {}
+        for _, seq, item, action in sorted({e for e in events if e[0] == cart}, key=lambda e: e[1]):
+            act = (action or "").strip().lower()
+            if item is None:
+                continue
+            if act == "add":
+                lines[item] = lines.get(item, 0) + 1
+            elif act == "remove":
+                lines.pop(item, None)
+        for item, units in lines.items():
+            want[(cart, item)] = units
+    assert got == want
