@@ -56,8 +56,10 @@ def stored_pairs(spark: SparkSession, base: str, before: int | None = None) -> D
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold one batch of sales lines into the stored basket items and pair table."""
     day = F.coalesce(F.date_format("updated_date", "yyyy-MM-dd"), F.lit("none"))
+    # The batch's counts and merged multiplicities are each read by several writes below; they are kept
+    # for the duration of this batch only (recomputed from the batch's files if an executor is lost).
     delta = (batch.select(basket_key(), F.col("item_id").cast("string").alias("item_id"), day.alias("day"))
-             .groupBy(BASKET, "item_id", "day").agg(F.count(F.lit(1)).alias("dm")))
+             .groupBy(BASKET, "item_id", "day").agg(F.count(F.lit(1)).alias("dm"))).persist()
     days = [r["day"] for r in delta.select("day").distinct().collect()]
     store = _read_or_none(spark, f"{base}/basket_items")
     key = F.struct(F.col(BASKET), F.col("item_id")).alias("_bi")
@@ -72,7 +74,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
                       F.coalesce("day", "_d").alias("day"),
                       F.coalesce("m", F.lit(0)).cast("long").alias("m_old"),
                       F.coalesce("dm", F.lit(0)).cast("long").alias("dm")))
-    merged = merged.withColumn("m_new", F.col("m_old") + F.col("dm"))
+    merged = merged.withColumn("m_new", F.col("m_old") + F.col("dm")).persist()
     x = merged.select(BASKET, F.col("item_id").alias("a"), F.col("m_old").alias("ma"), F.col("m_new").alias("na"),
                       F.col("dm").alias("da"))
     y = merged.select(BASKET, F.col("item_id").alias("b"), F.col("m_old").alias("mb"), F.col("m_new").alias("nb"),
@@ -95,6 +97,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
     (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(f"{base}/committed"))
+    merged.unpersist()
+    delta.unpersist()
 
 
 def incremental_pair_counts(spark: SparkSession, lines_folder: str, base: str,
