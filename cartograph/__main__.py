@@ -32,6 +32,7 @@ COMPUTING_JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the chosen job and print its row count."""
     parser = argparse.ArgumentParser(prog="cartograph", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(WRITING_JOBS) + sorted(COMPUTING_JOBS))
     parser.add_argument("folder", help="folder holding the input Parquet tables")

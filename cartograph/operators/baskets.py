@@ -20,6 +20,7 @@ SALT_BUCKETS = 32
 
 
 def basket_key(customer_id: str = "customer_id", updated_date: str = "updated_date") -> F.Column:
+    """The (customer_id as text, updated_date) basket key as one struct column."""
     return F.struct(F.col(customer_id).cast("string").alias("customer_id"),
                     F.col(updated_date).alias("updated_date")).alias(BASKET)
 

@@ -64,6 +64,7 @@ def bucket(price: Column) -> Column:
 
 
 def price_class(price: Column) -> Column:
+    """Price class of a candidate: 'pos', 'zero', 'neg' or 'null'."""
     return (F.when(price.isNull(), "null").when(price > 0, "pos").when(price == 0, "zero").otherwise("neg"))
 
 

@@ -18,19 +18,23 @@ SEARCH_TEXT = "tã quần"
 
 
 def flag_excluded_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog row: whether its folded L1 and L2 words hold an excluded token."""
     return cat.flag_excluded(inputs.read_input(spark, folder, "catalog_items"))
 
 
 def category_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item: category key, best sale status and exclusion flag for the graph."""
     return cat.category_dimension(inputs.catalog(spark, folder))
 
 
 def tag_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product row: diaper size rank and whether it is a sized diaper product."""
     products = cat.build_products(inputs.read_input(spark, folder, "catalog_items"))
     return cat.tag_sizes(products).select("id", "size", "size_rank", "is_sized")
 
 
 def search_catalog(spark: SparkSession, folder: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """Active product rows matched by the storefront filter for ``text``."""
     products = cat.build_products(inputs.read_input(spark, folder, "catalog_items"))
     return cat.search_products(products, text).select("id", "name", "category", "price")
 
@@ -69,11 +73,13 @@ def view_purchase_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_transaction_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Prior and current sales lines appended on their shared columns."""
     return union_transactions(("archive_lines", inputs.archive_lines(spark, folder)),
                               ("basket_lines", inputs.current_lines(spark, folder)))
 
 
 def cart_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines left in every cart after replaying its add and remove events."""
     return ct.cart_lines(inputs.cart_events(spark, folder))
 
 

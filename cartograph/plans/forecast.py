@@ -42,41 +42,50 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per store, item and 7-day bucket from the first sales date."""
     return fc.weekly_sales(_lines(spark, folder))
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales labelled 'train' or 'test' (the last week)."""
     bt = backtest(spark, _lines(spark, folder))
     return fc.holdout_split(bt.weekly, bt.last_week)
 
 
 def series_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent average, overall average and trend per training series."""
     return fc.series_features(backtest(spark, _lines(spark, folder)).train)
 
 
 def predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted units of the held-out week per store and item (not written)."""
     return backtest(spark, _lines(spark, folder)).predictions
 
 
 def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute error of each series present in both predictions and the test week."""
     bt = backtest(spark, _lines(spark, folder))
     return fc.forecast_errors(bt.predictions, bt.test)
 
 
 def forecast_mae(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of the backtest and the number of series."""
     return fc.mean_absolute_error(forecast_errors(spark, folder))
 
 
 def forecast_results_page(spark: SparkSession, folder: str, page: int = 3, page_size: int = 20,
                           location: str | None = "1001") -> DataFrame:
+    """One page of predictions for a store, with totals."""
     return fc.forecast_page(predictions(spark, folder), page, page_size, location)
 
 
 def forecast_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct store codes with predictions."""
     return fc.forecast_locations(predictions(spark, folder))
 
 
 def interleave_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions in round-robin order over stores."""
     return fc.interleave_by_location(predictions(spark, folder))
 
 

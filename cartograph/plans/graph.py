@@ -23,6 +23,7 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The category dimension of the catalog."""
     return cat.category_dimension(inputs.catalog(spark, folder))
 
 
@@ -61,30 +62,37 @@ def build_graph(spark: SparkSession, folder: str, formula: str = "lift", min_coo
 
 
 def basket_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct eligible categories of every basket of both periods."""
     return gr.basket_categories(transactions(spark, folder), dimension(spark, folder))
 
 
 def sample_baskets(spark: SparkSession, folder: str, n: int = 5000) -> DataFrame:
+    """The basket categories of a repeatable sample of ``n`` baskets."""
     return gr.sample_baskets(basket_categories(spark, folder), n)
 
 
 def multi_category_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets with two or more eligible categories."""
     return gr.multi_category_baskets(gr.eligible_lines(transactions(spark, folder), dimension(spark, folder)))
 
 
 def category_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-category baskets per category."""
     return build_graph(spark, folder).support
 
 
 def category_pairs(spark: SparkSession, folder: str, min_cooccur: int = 50) -> DataFrame:
+    """Unordered category pairs seen together at least ``min_cooccur`` times."""
     return gr.category_pairs(multi_category_baskets(spark, folder), min_cooccur)
 
 
 def graph_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """N, support and pair counts of the multi-category baskets in one table."""
     return gr.graph_counts(multi_category_baskets(spark, folder))
 
 
 def category_edge_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditional probabilities, lift and basic weight of every kept pair."""
     return build_graph(spark, folder).metrics
 
 
@@ -94,6 +102,7 @@ def category_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limit_outgoing_edges(spark: SparkSession, folder: str, max_outgoing: int = 3) -> DataFrame:
+    """Basic edges mirrored and cut to each source's best ``max_outgoing``."""
     return gr.limit_outgoing(category_edges(spark, folder), max_outgoing)
 
 
@@ -113,29 +122,35 @@ def category_graph_sampled(spark: SparkSession, folder: str, n: int = 5000) -> D
 
 
 def category_recommendations(spark: SparkSession, folder: str, topk: int = 10) -> DataFrame:
+    """Ranked targets per source of the pruned lift graph."""
     return gr.category_recommendations(lift_graph(spark, folder), topk)
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """N and edge counts before and after pruning of the lift graph."""
     parts = build_graph(spark, folder)
     return gr.graph_summary(parts.n, parts.edges, parts.pruned)
 
 
 def graph_render_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counted category with its basket count and display size."""
     return gr.graph_nodes(build_graph(spark, folder).support)
 
 
 def graph_render_edges(spark: SparkSession, folder: str, max_edges: int = 400) -> DataFrame:
+    """The heaviest pruned edges with display value and width."""
     return gr.graph_edges(lift_graph(spark, folder), max_edges)
 
 
 def category_neighbourhood(spark: SparkSession, folder: str, seeds=NEIGHBOURHOOD_SEEDS, hops: int = 2) -> DataFrame:
+    """Categories within ``hops`` undirected edges of the seeds, with distances."""
     ensure_checkpoint_dir(spark)
     return gr.neighbourhood(lift_graph(spark, folder), seeds, hops)
 
 
 def select_graph_nodes(spark: SparkSession, folder: str, on: str = "edge", column: str = "source",
                        values=SELECTED_SOURCES) -> DataFrame:
+    """Graph nodes selected by an attribute list on nodes or edges."""
     return gr.select_nodes(graph_render_nodes(spark, folder), lift_graph(spark, folder), on, column, values)
 
 

@@ -18,6 +18,7 @@ TABLE_COLUMNS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -32,20 +33,25 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-period sales lines."""
     return read_input(spark, folder, "basket_lines")
 
 
 def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Prior-period sales lines."""
     return read_input(spark, folder, "archive_lines")
 
 
 def cart_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Storefront cart add/remove events."""
     return read_input(spark, folder, "cart_events")
 
 
 def product_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Storefront product page views."""
     return read_input(spark, folder, "product_views")
 
 
 def search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Storefront searches."""
     return read_input(spark, folder, "search_log")

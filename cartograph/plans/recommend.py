@@ -32,35 +32,43 @@ def viewed_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct item ids of the catalog export, as targets."""
     return inputs.read_input(spark, folder, "catalog_items").select(F.col("item_id").alias("target_id")).distinct()
 
 
 def fbt_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source item's bought-together rules, ranked."""
     return rc.fbt_lookup(sf.rules(spark, folder))
 
 
 def recommend_fbt(spark: SparkSession, folder: str) -> DataFrame:
+    """Bought-together panel for every viewed item."""
     return rc.recommend_fbt(sf.rules(spark, folder), sf.products(spark, folder), viewed_targets(spark, folder))
 
 
 def similar_items(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """Most similar active items for every catalog item."""
     return rc.similar_items(_canonical(spark, folder), None, k)
 
 
 def similar_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Similar-products panel for every viewed item."""
     return rc.similar_products(ordered_products(spark, folder), viewed_targets(spark, folder), k)
 
 
 def upsell_by_price(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Dearer items up to twice the price for every active priced item."""
     pop = bk.popularity(inputs.current_lines(spark, folder))
     return rc.upsell_by_price(_canonical(spark, folder), pop, None, k)
 
 
 def upsell_by_size(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Size-upsell panel for every viewed item."""
     return rc.upsell_by_size(sf.rules(spark, folder), ordered_products(spark, folder), viewed_targets(spark, folder), k)
 
 
 def upsell_by_size_larger_only(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Size-upsell panel keeping only strictly larger sizes."""
     return rc.upsell_by_size(sf.rules(spark, folder), ordered_products(spark, folder), viewed_targets(spark, folder),
                              k, larger_only=True)
 

@@ -36,6 +36,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def last_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """Latest committed batch id (before ``before`` if given), or None."""
     marks = _read_or_none(spark, f"{base}/committed")
     if marks is None:
         return None
