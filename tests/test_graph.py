@@ -114,3 +114,18 @@ def test_select_nodes_by_node_and_by_edge(spark):
     assert {r.node for r in gr.select_nodes(nodes, edges, "edge", "target", ["A"]).collect()} == {"A", "C"}
     with pytest.raises(ValueError):
         gr.select_nodes(nodes, edges, "both", "id", ["A"])
+
+
+def test_graph_job_parameters(spark, sf0001):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-graph-", dir="/tmp")
+    edges = g.category_graph_job(spark, sf0001, out, formula="basic", min_cooccur=10, only_positive_lift=False,
+                                 max_outgoing=0)
+    rows = edges.collect()
+    assert rows and all(r.source < r.target for r in rows)
+    assert len(rows) == g.build_graph(spark, sf0001, formula="basic", min_cooccur=10,
+                                      only_positive_lift=False).edges.count()
+    summary = spark.read.json(os.path.join(out, "summary")).collect()[0]
+    assert summary.kept_edges == len(rows) and summary.raw_edges == len(rows)
