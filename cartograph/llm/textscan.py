@@ -147,3 +147,19 @@ def per_text(reduce: np.ufunc, values: np.ndarray, first: np.ndarray, empty) ->
     if len(full):
         out[full] = reduce.reduceat(values, first[:-1][full])
     return out
+
+
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on that has so many; equal to span_hashes of them."""
+    out = np.empty(max(len(data) - size + 1, 0), np.uint64)
+    up, down = _power_tables()
+    step = _SPAN - size
+    for at in range(0, len(out), step):
+        part = data[at:at + _SPAN]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[part] * up[:len(part)], out=sums[1:])
+        found = sums[size:] - sums[:-size]
+        found *= down[:len(found)]
+        found = mix(found + np.uint64(size))
+        out[at:at + step] = found[:min(step, len(out) - at)]
+    return out
