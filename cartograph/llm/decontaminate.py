@@ -20,16 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.llm.tables import corpus_table, may_contain, stored, value_filter
-from cartograph.llm.textscan import ALNUM, LOWER, Words, mix, span_hashes, text_slices, window_hashes
+from cartograph.llm.textscan import mix, text_slices, window_hashes
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
 
-def _word_values(data: np.ndarray, words: Words) -> np.ndarray:
-    return span_hashes(LOWER[data], words.starts, words.ends)
-
-
 def _shingles(values: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the runs of ``size`` words, different for each size."""
     return mix(window_hashes(values, size) + np.uint64(size)).view(np.int64)
@@ -41,8 +37,8 @@ def _windows(items: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                words = part.words(ALNUM)
-                values, ids, rows = _word_values(part.data, words), [], []
+                words, values = part.lower_words()
+                ids, rows = [], []
                 for k, (low, high) in enumerate(zip(words.first, words.first[1:])):
                     size = min(int(high - low), WINDOW_WORDS)
                     for at in range(low, high - size + 1 if size else low):
@@ -65,7 +61,7 @@ def _count_shingles(docs: DataFrame, shingles: DataFrame, sizes: list[int]) -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                values = _word_values(part.data, part.words(ALNUM))
+                _, values = part.lower_words()
                 for size in sizes:
                     found = _shingles(values, size)
                     each = np.unique(found[may_contain(bits.value, found)], return_counts=True)
@@ -84,8 +80,8 @@ def _places(docs: DataFrame, prefixes: DataFrame, sizes: list[int]) -> DataFrame
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(2)):
-                words = part.words(ALNUM)
-                values, text = _word_values(part.data, words), words.text
+                words, values = part.lower_words()
+                text = words.text
                 at, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for size in sizes:
                     found = _shingles(values, size)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.llm.tables import corpus_table
-from cartograph.llm.textscan import text_slices
+from cartograph.llm.textscan import BYTE_KIND, KINDS, SPACE_KIND, text_slices
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -24,30 +24,15 @@ WIDTHS = (2,) * 8 + (3,) * 12 + (4,) * 12  # of the filters, in bytes
 SAMPLE_TEXTS = 1500  # labelled texts for each language, about
 EPOCHS = 12
 _TAPS = 4
-_KINDS = 64
-_SPACE = 26
 _AT_ONCE = 128  # windows whose responses are held together: 4 MB
 
 
-def _byte_kinds() -> np.ndarray:
-    """Letters without case, white space, other ASCII, and 32 kinds of bytes outside ASCII, also without case."""
-    kinds = np.full(256, _SPACE + 1, np.uint8)
-    kinds[[0x20, *range(0x09, 0x0E)]] = _SPACE
-    for first in (0x41, 0x61):
-        kinds[first:first + 26] = np.arange(26)
-    kinds[0x80:] = 28 + np.arange(128) % 32
-    return kinds
-
-
-_KIND = _byte_kinds()
-
-
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte kinds of all texts in windows, a text's last one filled with spaces, and each text's first window."""
     sizes = np.diff(offsets)
     first = np.concatenate([[0], np.cumsum((sizes + _TAPS - 1) // WINDOW + 1)])
-    out = np.full(int(first[-1]) * WINDOW + _TAPS, _SPACE, np.uint8)
-    kinds = _KIND[data]
+    out = np.full(int(first[-1]) * WINDOW + _TAPS, SPACE_KIND, np.uint8)
+    kinds = BYTE_KIND[data]
     for at, low, size in zip(first[:-1] * WINDOW, offsets[:-1], sizes):
         out[at:at + size] = kinds[low:low + size]
     return out, first
@@ -64,14 +49,14 @@ class Network:
 
     def __post_init__(self) -> None:
         a, b, c, d = self.filters  # responses to pairs of neighbouring bytes: two lookups in place of four
-        self._pairs = [(x[:, None] + y[None]).reshape(_KINDS * _KINDS, -1) for x, y in ((a, b), (c, d))]
+        self._pairs = [(x[:, None] + y[None]).reshape(KINDS * KINDS, -1) for x, y in ((a, b), (c, d))]
 
     def __reduce__(self):
         return Network, (self.languages, self.filters, self.weights, self.bias)
 
     def responses(self, kinds: np.ndarray) -> np.ndarray:
         """Response of every filter at every place but the last ``_TAPS``, by window, place and filter."""
-        pairs = kinds[:-1].astype(np.int64) * _KINDS + kinds[1:]
+        pairs = kinds[:-1].astype(np.int64) * KINDS + kinds[1:]
         n = len(kinds) - _TAPS
         out = self._pairs[0].take(pairs[:n], axis=0)
         out += self._pairs[1].take(pairs[2:n + 2], axis=0)
@@ -105,13 +90,13 @@ def train(texts: list[bytes], labels: list[str], epochs: int = EPOCHS, seed: int
     """Fit the network to labelled texts by Adam; the gradient of a filter flows through its largest response."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    kinds = np.full((len(texts), WINDOW + _TAPS), _SPACE, np.uint8)
+    kinds = np.full((len(texts), WINDOW + _TAPS), SPACE_KIND, np.uint8)
     for row, text in zip(kinds, texts):
-        row[:min(len(text), WINDOW)] = _KIND[np.frombuffer(text[:WINDOW], np.uint8)]
+        row[:min(len(text), WINDOW)] = BYTE_KIND[np.frombuffer(text[:WINDOW], np.uint8)]
     target = np.searchsorted(languages, labels)
     used = (np.arange(_TAPS)[:, None] < np.array(WIDTHS)).astype(np.float32)[:, None]
     n = len(WIDTHS)
-    values = [rng.normal(0, 0.3, (_TAPS, _KINDS, n)).astype(np.float32) * used,
+    values = [rng.normal(0, 0.3, (_TAPS, KINDS, n)).astype(np.float32) * used,
               rng.normal(0, 0.3, (n, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)]
     moments, step = [[np.zeros_like(v), np.zeros_like(v)] for v in values], 0
     for _ in range(epochs):
@@ -171,7 +156,7 @@ def predict_languages(docs: DataFrame, network: Network | None) -> DataFrame:
                 if network:
                     each = network.probabilities(part.data, part.offsets)
                     best = each.argmax(1)
-                    latin = np.add.reduceat(np.append(_KIND[part.data] < 26, False), part.offsets[:-1], dtype=np.int64) * (np.diff(part.offsets) > 0)
+                    latin = np.add.reduceat(np.append(BYTE_KIND[part.data] < 26, False), part.offsets[:-1], dtype=np.int64) * (np.diff(part.offsets) > 0)
                     for k, lang in enumerate(best):
                         if latin[k] or any(map(str.isalpha, texts[part.low + k].as_py())):
                             found[k], score[k] = network.languages[lang], min(each[k, lang], 1)

@@ -28,6 +28,22 @@ NON_SPACE = ~_byte_set((0x20, 0x20), (0x09, 0x0D))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
+KINDS = 64
+SPACE_KIND = 26
+
+
+def _byte_kinds() -> np.ndarray:
+    """Letters without case, white space, other ASCII, and 32 kinds of bytes outside ASCII, also without case."""
+    kinds = np.full(256, SPACE_KIND + 1, np.uint8)
+    kinds[[0x20, *range(0x09, 0x0E)]] = SPACE_KIND
+    for first in (0x41, 0x61):
+        kinds[first:first + 26] = np.arange(26)
+    kinds[0x80:] = 28 + np.arange(128) % 32
+    return kinds
+
+
+BYTE_KIND = _byte_kinds()  # of KINDS kinds, for models of characters
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
@@ -122,6 +138,11 @@ class TextSlice:
         starts = np.flatnonzero(begins)
         return Words(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, self.offsets))
 
+    def lower_words(self) -> tuple[Words, np.ndarray]:
+        """Runs of letters, digits and bytes outside ASCII, and a hash of each without regard to the case of A-Z."""
+        words = self.words(ALNUM)
+        return words, span_hashes(LOWER[self.data], words.starts, words.ends)
+
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_texts: int = SLICE_TEXTS) -> Iterator[TextSlice]:
     """Cut a string column without nulls into slices of whole texts, a longer text alone in its slice."""
