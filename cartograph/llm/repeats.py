@@ -8,13 +8,15 @@ sort after each pass, so only repeated text reaches the deeper passes:
    strings have equal digits, and neighbouring positions mostly share one, so a run of some 80 positions is
    one row.
 2. The next digit is the hash of all bytes that the run's strings cover. Runs equal in it are repeated whole.
-3. Where runs agree in the first digit and not in the second, as at the edges of a repeated passage, one run
-   of each kind is split into its positions, and the last digit is the hash of the whole string.
+3. Where runs agree in the first digit and not in the second, as at the edges of a repeated passage, one run of each
+   kind is cut into blocks of ``BLOCK`` positions. Again there are two digits: the bytes that all strings of the
+   block share, and those that any covers.
+4. Blocks that differ only in the second are cut into positions, whose digit is the hash of the whole string.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from cartograph.llm.textscan import TextSlice, rolling_hashes, span_hashes, text
 
 LENGTH = 200
 GRAM = 40
+BLOCK = 8
 
 
 def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,10 +49,10 @@ def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(part: TextSlice, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one anchor: text, first start, number of starts, first and second digit."""
+    """Runs of string starts with one anchor: text, first start, number of starts, bytes to the anchor, two digits."""
     n = len(part.data) - length + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     anchor, digit = _anchors(part.data, length - GRAM + 1)
     text = np.repeat(np.arange(len(part.offsets) - 1), np.diff(part.offsets))
     valid = text[:n] == text[length - 1:]
@@ -60,7 +63,7 @@ def _runs(part: TextSlice, length: int) -> tuple[np.ndarray, ...]:
     keep = valid[starts]
     starts, ends = starts[keep], ends[keep]
     owner = text[starts]
-    return (owner, starts - part.offsets[owner], ends - starts, digit[starts].view(np.int64),
+    return (owner, starts - part.offsets[owner], ends - starts, anchor[starts] - starts, digit[starts].view(np.int64),
             span_hashes(part.data, starts, ends - 1 + length).view(np.int64))
 
 
@@ -81,49 +84,102 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(keep, rows.schema)
 
 
-def _repeated_runs(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Runs of repeated strings, and one run of each kind to be split; doc_id, text_hash, start, n."""
-    kind = texts.schema["doc_id"].dataType.simpleString()
+ROW = ("doc_id", "text_hash", "start", "n", "lead")  # n strings from start on; their anchor is lead bytes further
+
+
+def _mapped(rows: DataFrame, cut: Callable, kind: str) -> DataFrame:
+    """Arrow batches of ``ROW`` and the two digits, from a function of a batch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(2)):
-                owner, *columns = _runs(part, length)
-                keys = [batch.column(k).take(pa.array(owner + part.low)) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)],
-                                                 ["doc_id", "text_hash", "start", "n", "digit", "content"])
+            for take, column in cut(batch):
+                keys = [batch.column(k).take(pa.array(take)) for k in (0, 1)]
+                columns = [*(pa.array(c.astype(np.int32)) for c in column[:3]), *(pa.array(c.view(np.int64)) for c in column[3:])]
+                yield pa.RecordBatch.from_arrays([*keys, *columns], [*ROW, "digit", "content"])
 
-    runs = stored(texts.mapInArrow(scan, f"doc_id {kind}, text_hash bigint, start bigint, n bigint, digit bigint, content bigint")
-                  .withColumns({"start": F.col("start").cast("int"), "n": F.col("n").cast("int")}), "runs")
-    digits = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("_runs"), (F.min("content") != F.max("content")).alias("_mixed"))
-    together = stored(runs.join(digits.where("_runs > 1"), "digit"), "runs-together")
+    return rows.mapInArrow(scan, f"doc_id {kind}, text_hash bigint, start int, n int, lead int, digit bigint, content bigint")
 
+
+def _sorted(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose strings all stand elsewhere too, and one of each kind that has some strings in common with others."""
+    rows = stored(rows, name)
+    digits = rows.groupBy("digit").agg(F.count(F.lit(1)).alias("_rows"), (F.min("content") != F.max("content")).alias("_mixed"))
+    together = stored(rows.join(digits.where("_rows > 1"), "digit"), f"{name}-together")
     place = F.struct("doc_id", "text_hash", "start")
     kinds = together.where("_mixed").groupBy("digit", "content").agg(F.count(F.lit(1)).alias("_equal"), F.min(place).alias("_first"))
-    mixed = stored(together.where("_mixed").join(kinds, ["digit", "content"]).withColumn("_split", place == F.col("_first")), "runs-mixed")
-    columns = ["doc_id", "text_hash", "start", "n"]
-    whole = together.where("not _mixed").select(columns).union(mixed.where("_equal > 1").select(columns))
-    return whole, mixed.where("_split").select(columns)
+    mixed = stored(together.where("_mixed").join(kinds, ["digit", "content"]).withColumn("_split", place == F.col("_first")), f"{name}-mixed")
+    whole = together.where("not _mixed").select(*ROW).union(mixed.where("_equal > 1").select(*ROW))
+    return whole, mixed.where("_split").select(*ROW)
 
 
-def _repeated_positions(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Starts inside ``runs`` whose string stands elsewhere in them too: doc_id, text_hash, start."""
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    lists = runs.groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    work = _joined(_only(texts, lists), lists, "inner").select("doc_id", "text_hash", "text", "starts", "counts")
+def _snippets(texts: DataFrame, runs: DataFrame, length: int, kind: str) -> DataFrame:
+    """``ROW`` of each run with the bytes that its strings cover."""
+    lists = runs.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n", "lead")).alias("runs"))
+    work = _joined(_only(texts, lists), lists, "inner").select("doc_id", "text_hash", "text", "runs")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, row in enumerate(text_slices(batch.column(2), max_texts=1)):
-                starts, counts = (np.array(batch.column(c)[k].as_py(), np.int64) for c in (3, 4))
-                at = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                hashes = rolling_hashes(row.data, length)[at].view(np.int64)
-                keys = [pa.repeat(batch.column(c)[k], len(at)) for c in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(at.astype(np.int32)), pa.array(hashes)],
-                                                 ["doc_id", "text_hash", "start", "string"])
+            for k in range(batch.num_rows):
+                data, runs = batch.column(2)[k].as_py().encode(), batch.column(3)[k].as_py()
+                columns = [[run[c] for run in runs] for c in ROW[2:]]
+                parts = [data[run["start"]:run["start"] + run["n"] - 1 + length] for run in runs]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.repeat(batch.column(c)[k], len(runs)) for c in (0, 1)), *(pa.array(c, pa.int32()) for c in columns), pa.array(parts, pa.binary())],
+                    [*ROW, "bytes"])
+
+    return stored(work.mapInArrow(cut, f"doc_id {kind}, text_hash bigint, start int, n int, lead int, bytes binary"), "snippets")
+
+
+def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Cut runs into blocks of starts whose distance to the anchor has the same quotient by ``BLOCK``."""
+    start, n, lead = (batch.column(k).to_numpy().astype(np.int64) for k in (2, 3, 4))
+    for part in text_slices(batch.column(5)):
+        rows = np.arange(part.low, part.high)
+        row = np.repeat(rows, n[rows])
+        at = np.arange(len(row)) - np.repeat(np.cumsum(n[rows]) - n[rows], n[rows])
+        block = (lead[row] - at) // BLOCK
+        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (block[1:] != block[:-1])))
+        size = np.diff(np.append(first, len(row)))
+        row, at, block = row[first], at[first], block[first]
+        base = part.offsets[row - part.low]
+        shared = base + lead[row] - block * BLOCK  # from the last start that a full block has to the first end
+        yield row, [start[row] + at, size, lead[row] - at, span_hashes(part.data, shared, shared - BLOCK + 1 + length),
+                    span_hashes(part.data, base + at, base + at + size - 1 + length)]
+
+
+def _positions(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The single strings of blocks, which column 6 lists for each run."""
+    for part in text_slices(batch.column(5)):
+        hashes = rolling_hashes(part.data, length)
+        for k in range(part.low, part.high):
+            run = batch.column(2)[k].as_py()
+            at = np.concatenate([np.arange(b["start"], b["start"] + b["n"]) for b in batch.column(6)[k].as_py()])
+            found = hashes[part.offsets[k - part.low] + at - run]
+            yield np.full(len(at), k), [at, np.ones_like(at), np.zeros_like(at), found, found]
+
+
+def _repeated(texts: DataFrame, length: int) -> DataFrame:
+    """doc_id, text_hash, start and n: all starts of strings that stand elsewhere too."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+        for part in text_slices(batch.column(2)):
+            owner, *columns = _runs(part, length)
+            yield owner + part.low, columns
 
-    places = stored(work.mapInArrow(split, f"doc_id {kind}, text_hash bigint, start int, string bigint"), "positions")
-    return places.join(places.groupBy("string").count().where("count > 1"), "string").select("doc_id", "text_hash", "start")
+    whole, split = _sorted(_mapped(texts, runs, kind), "runs")
+    snippets = _snippets(texts, split, length, kind)
+    blocks, edges = _sorted(_mapped(snippets, lambda batch: _blocks(batch, length), kind), "blocks")
+
+    # The anchor, start + lead, names the run of a block within its text.
+    anchor = (F.col("start") + F.col("lead")).alias("_anchor")
+    lists = edges.groupBy("doc_id", "text_hash", anchor).agg(F.collect_list(F.struct("start", "n")).alias("blocks"))
+    lists = lists.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    same = (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("start") + F.col("lead") == F.col("_anchor"))
+    work = snippets.join(lists, same).select(*ROW, "bytes", "blocks")
+    places = stored(_mapped(work, lambda batch: _positions(batch, length), kind), "strings")
+    strings = places.join(places.groupBy("digit").count().where("count > 1"), "digit")
+    return whole.union(blocks).union(strings.select(*ROW)).drop("lead")
 
 
 def _joined(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
@@ -140,9 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty; a shorter text than ``length`` is kept whole; a repeated row is another text.
     """
     texts = _keyed(docs)
-    whole, split = _repeated_runs(texts, length)
-    spans = whole.union(_repeated_positions(texts, split, length).withColumn("n", F.lit(1)))
-    lists = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
+    lists = _repeated(texts, length).groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

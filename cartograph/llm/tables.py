@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,13 @@ def corpus_table(spark: SparkSession, folder: str, name: str, with_order: bool =
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back, so its plan runs once.
 
-    Unlike a checkpoint this computes the rows a single time, and a lost executor cannot take them along.
+    Unlike a checkpoint this computes the rows a single time, and a lost executor cannot take them along. Spark keeps
+    shuffle files until its driver collects garbage, so that is asked for here: the written rows don't need them.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
