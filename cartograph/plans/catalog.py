@@ -49,11 +49,11 @@ def search_log_matches(spark: SparkSession, folder: str) -> DataFrame:
 def search_zero_results(spark: SparkSession, folder: str) -> DataFrame:
     """Search texts (trimmed, lowercased) that returned no active product, with how often they were
     typed: the catalog gaps customers run into."""
-    searches = inputs.search_log(spark, folder)
+    searches = inputs.search_log(spark, folder).withColumn("query_text", F.lower(trim_ws(F.col("query_text"))))
     items = inputs.catalog(spark, folder).withColumn("_pid", F.struct(*[F.col(c) for c in ORDER_COLS]))
     matches = se.search_matches(searches, cat.build_products(items, passthrough=["_pid"]))
     empty = searches.join(matches.where(F.col("matches") == 0), "search_id", "left_semi")
-    return (empty.groupBy(F.lower(trim_ws(F.col("query_text"))).alias("query_text"))
+    return (empty.groupBy("query_text")
             .agg(F.count(F.lit(1)).alias("searches")))
 
 
@@ -156,9 +156,10 @@ FROM lines l LEFT JOIN canon c ON l.item_id = c.item_id GROUP BY l.cart_id
 """
 
 SEARCH_ZERO_RESULTS_SQL = """
-WITH m AS (""" + SEARCH_LOG_MATCHES_SQL + """)
-SELECT lower(trim(s.query_text)) AS query_text, count(*) AS searches
-FROM search_log s JOIN m ON s.search_id = m.search_id WHERE m.matches = 0 GROUP BY 1
+WITH typed AS (SELECT * REPLACE (lower(trim(query_text)) AS query_text) FROM search_log),
+m AS (""" + SEARCH_LOG_MATCHES_SQL.replace("search_log", "typed") + """)
+SELECT s.query_text, count(*) AS searches
+FROM typed s JOIN m ON s.search_id = m.search_id WHERE m.matches = 0 GROUP BY 1
 """
 
 VIEW_PURCHASE_CONVERSION_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartograph.operators import baskets as bk
 from cartograph.operators import catalog as cat
@@ -120,7 +121,7 @@ def storefront_recommendations_job(spark: SparkSession, folder: str, out_dir: st
     write_records(cat.build_products(items, passthrough=["_pos"]).withColumn("_pos", F.to_json("_pos")),
                   f"{base}/products")
     write_records(sf.rules(spark, folder), f"{base}/rules")
-    schema = sf.PRODUCT_SCHEMA.add("_pos", "string")
+    schema = StructType([*sf.PRODUCT_SCHEMA.fields, StructField("_pos", StringType())])
     products = read_records(spark, f"{base}/products", schema)
     rules = read_records(spark, f"{base}/rules", sf.RULE_SCHEMA, optional=True)
     read_records(spark, f"{base}/popularity", sf.POPULARITY_SCHEMA, optional=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,13 @@ def read_table(spark: SparkSession, path: str, required: Sequence[str] = (), wit
 
 
 def latest_file(spark: SparkSession, folder: str, pattern: str) -> str:
-    """Path of the most recently modified file in ``folder`` whose name matches the glob ``pattern``.
+    """Path of the most recently modified table in ``folder`` whose name matches the glob ``pattern``.
 
-    The listing runs as a Spark job over file metadata only (the file content is never read).
+    A table is a single file, or a folder of part files as new as the newest of them. The listing runs as a Spark job over file metadata only (the file content is never read).
     """
     try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-                   .load(folder).select("path", "modificationTime"))
+        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                   .load(f"{folder.rstrip('/')}/{pattern}").select("path", "modificationTime"))
         newest = listing.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).first()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -53,12 +54,14 @@ def latest_file(spark: SparkSession, folder: str, pattern: str) -> str:
         raise
     if newest is None:
         raise MissingInputError(f"no file matching {pattern!r} in {folder}")
-    return newest["path"]
+    path, base = newest["path"], urlparse(folder).path.rstrip("/") + "/"
+    end = path.find("/", path.index(base) + len(base))
+    return path if end < 0 else path[:end]
 
 
 def read_latest(spark: SparkSession, folder: str, pattern: str, required: Sequence[str] = (),
                 with_order: bool = False) -> DataFrame:
-    """Read only the newest file of ``folder`` matching ``pattern``; fails naming the pattern if none."""
+    """Read only the newest table of ``folder`` matching ``pattern``; fails naming the pattern if none."""
     return read_table(spark, latest_file(spark, folder, pattern), required, with_order)
 
 

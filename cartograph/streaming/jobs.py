@@ -22,11 +22,14 @@ WEEK_ORIGIN = dt.date(2031, 3, 3)
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                 files_per_batch: int | None = 1) -> DataFrame:
-    """Files of ``folder`` matching ``pattern`` as a stream, oldest first, ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("latestFirst", "false")
+    """Tables of ``folder`` matching ``pattern``, single files or folders of part files, as a stream.
+
+    Files come oldest first, ``files_per_batch`` at a time.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:

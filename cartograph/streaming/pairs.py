@@ -67,6 +67,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
     if store is None:
         old = delta.limit(0).select(BASKET, "item_id", "day", F.lit(0).cast("long").alias("m"))
     else:
+        store = store.withColumn("day", F.col("day").cast("string"))  # read as a date while no line without one came
         recent = (store.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
                   .join(delta.select(BASKET).distinct(), BASKET, "left_semi"))
         old = recent.groupBy(BASKET, "item_id", "day").agg(F.max_by("m", "batch_id").alias("m"))
