@@ -101,12 +101,17 @@ def _mapped(rows: DataFrame, cut: Callable, kind: str) -> DataFrame:
 
 
 def _sorted(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose strings all stand elsewhere too, and one of each kind that has some strings in common with others."""
+    """Rows whose strings all stand elsewhere too, and one of each kind that has some strings in common with others.
+
+    The counts by digit are written before they are joined: next to a plain table Spark can split the rows of a very
+    frequent digit over several tasks, next to an aggregate it can't.
+    """
     rows = stored(rows, name)
     digits = rows.groupBy("digit").agg(F.count(F.lit(1)).alias("_rows"), (F.min("content") != F.max("content")).alias("_mixed"))
-    together = stored(rows.join(digits.where("_rows > 1"), "digit"), f"{name}-together")
+    together = stored(rows.join(stored(digits.where("_rows > 1"), f"{name}-digits"), "digit"), f"{name}-together")
     place = F.struct("doc_id", "text_hash", "start")
     kinds = together.where("_mixed").groupBy("digit", "content").agg(F.count(F.lit(1)).alias("_equal"), F.min(place).alias("_first"))
+    kinds = stored(kinds, f"{name}-kinds")
     mixed = stored(together.where("_mixed").join(kinds, ["digit", "content"]).withColumn("_split", place == F.col("_first")), f"{name}-mixed")
     whole = together.where("not _mixed").select(*ROW).union(mixed.where("_equal > 1").select(*ROW))
     return whole, mixed.where("_split").select(*ROW)
@@ -178,7 +183,7 @@ def _repeated(texts: DataFrame, length: int) -> DataFrame:
     same = (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("start") + F.col("lead") == F.col("_anchor"))
     work = snippets.join(lists, same).select(*ROW, "bytes", "blocks")
     places = stored(_mapped(work, lambda batch: _positions(batch, length), kind), "strings")
-    strings = places.join(places.groupBy("digit").count().where("count > 1"), "digit")
+    strings = places.join(stored(places.groupBy("digit").count().where("count > 1"), "string-digits"), "digit")
     return whole.union(blocks).union(strings.select(*ROW)).drop("lead")
 
 
