@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from cartograph.functions.numeric import parse_price, round_half_up, safe_ratio
+from cartograph.functions.numeric import parse_price, ratio_half_up, round_half_up, safe_ratio
 from cartograph.functions.ranking import dedupe_top_k, top_k
 from cartograph.functions.sizes import SIZE_ORDER, size_rank
 from cartograph.functions.text import fold_accents, is_blank, trim_ws, word_tokens
@@ -11,6 +11,7 @@ __all__ = [
     "fold_accents",
     "is_blank",
     "parse_price",
+    "ratio_half_up",
     "round_half_up",
     "safe_ratio",
     "size_rank",

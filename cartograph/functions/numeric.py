@@ -23,6 +23,16 @@ def round_half_up(col: Column, places: int) -> Column:
     return F.floor(col * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
 
 
+def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column:
+    """Ratio of two non-negative counts rounded half up to ``places`` decimals, exact ties included.
+
+    Whole numbers decide the rounding: as a double, 57/800 lies just below 0.07125 and would go down.
+    """
+    scale = 10**places
+    units = F.call_function("div", numerator * (2 * scale) + denominator, denominator * 2)
+    return units.cast("double") / F.lit(float(scale))
+
+
 def parse_price(col: Column, dtype: DataType | None = None) -> Column:
     """Read a price leniently as a double: trimmed decimal text, otherwise null.
 

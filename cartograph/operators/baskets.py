@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartograph.functions import round_half_up, top_k
+from cartograph.functions import ratio_half_up, top_k
 
 BASKET = "basket"
 
-# Baskets holding more distinct items than this are split across SALT_BUCKETS tasks when pairing.
-SALT_MIN_ITEMS = 200
-SALT_BUCKETS = 32
+SLICE_ITEMS = 1000  # items of a basket that one task pairs with as many others
 
 
 def basket_key(customer_id: str = "customer_id", updated_date: str = "updated_date") -> F.Column:
@@ -74,21 +72,18 @@ def item_support(items_long: DataFrame) -> DataFrame:
 def item_pairs(items_long: DataFrame) -> DataFrame:
     """Directed co-occurrence counts cnt(a, b) = Σ m(a)·m(b), and Σ m(a)·(m(a) − 1) for a = b.
 
-    A self-join of the long form on the basket key. Baskets with more than SALT_MIN_ITEMS distinct
-    items are salted: the left side is spread over SALT_BUCKETS buckets by item hash and the right side
-    is replicated to each bucket, so one huge basket is paired by many tasks instead of one. Pair
-    counts are then summed with map-side partial aggregation.
+    The catalog bounds a basket's list of distinct items. It is cut into slices of SLICE_ITEMS, and every two
+    slices are paired in a row of their own, so many tasks share the pairs of one huge basket. Pair counts are
+    then summed with map-side partial aggregation.
     """
-    big = F.col("n_items") > SALT_MIN_ITEMS
-    left = items_long.select(BASKET, F.col("item_id").alias("a"), F.col("m").alias("m_a"),
-                             F.when(big, F.pmod(F.xxhash64("item_id"), F.lit(SALT_BUCKETS)))
-                             .otherwise(F.lit(0)).cast("int").alias("salt"))
-    right = items_long.select(BASKET, F.col("item_id").alias("b"), F.col("m").alias("m_b"),
-                              F.explode(F.when(big, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
-                                        .otherwise(F.array(F.lit(0)))).alias("salt"))
-    # Both sides grow with the sales lines, so never broadcast them (compressed Parquet sizes make the
-    # static estimate look small): hash-partition both on (basket, salt).
-    joined = left.join(right.hint("shuffle_hash"), [BASKET, "salt"])
+    items = items_long.groupBy(BASKET).agg(F.collect_list(F.struct("item_id", "m")).alias("items"))
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(SLICE_ITEMS))
+    slices = (items.select(BASKET, "items", F.explode(starts).alias("i")).select("*", F.explode(starts).alias("j"))
+              .select(BASKET, "i", "j", F.slice("items", F.col("i"), SLICE_ITEMS).alias("left"),
+                      F.slice("items", F.col("j"), SLICE_ITEMS).alias("right"))
+              .repartition(BASKET, "i", "j"))
+    joined = (slices.select("right", F.inline("left").alias("a", "m_a"))
+              .select("a", "m_a", F.inline("right").alias("b", "m_b")))
     same = F.col("a").eqNullSafe(F.col("b"))
     cnt = F.when(same, F.col("m_a") * (F.col("m_a") - 1)).otherwise(F.col("m_a") * F.col("m_b"))
     pairs = joined.select("a", "b", cnt.alias("cnt")).groupBy("a", "b").agg(F.sum("cnt").cast("long").alias("cnt"))
@@ -117,7 +112,7 @@ def fbt_rules(tx: DataFrame, canonical: DataFrame, min_cnt: int = 10, k: int = 1
     rules = ranked.join(support, F.col("a").eqNullSafe(F.col("_a"))).drop("_a")
     return rules.select(
         "a", "b", "cnt",
-        round_half_up(F.col("cnt") / F.col("t_a"), 4).alias("conf"),
+        ratio_half_up(F.col("cnt"), F.col("t_a"), 4).alias("conf"),
         "t_a",
         F.lit(1).cast("int").alias("sale_status"),
     )

@@ -1,38 +1,32 @@
 """Cart replay: final cart lines from add/remove events, and cart totals.
 
 Events equal in (cart_id, seq) are client retries of one event. Per cart and item, the units left are
-the adds after the item's last remove (in seq order), so the replay needs no ordering inside a cart:
-two aggregations per (cart, item) and a join, all with map-side partial aggregation. A cart of any
-size is split across tasks by item.
+the adds after the item's last remove (in seq order). One window and one count share a single shuffle by
+(cart, item), so a cart of any size is split across tasks by item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions import trim_ws
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """Distinct (cart_id, seq) events with action trimmed and lowercased, only adds and removes of a
-    known item id."""
+    """Adds and removes of a known item id, action trimmed and lowercased; retries are still in."""
     action = F.lower(trim_ws(F.col("action")))
     return (events.select("cart_id", "seq", F.col("item_id").cast("string").alias("item_id"), action.alias("action"))
-            .where(F.col("action").isin("add", "remove") & F.col("item_id").isNotNull())
-            .dropDuplicates(["cart_id", "seq"]))
+            .where(F.col("action").isin("add", "remove") & F.col("item_id").isNotNull()))
 
 
 def cart_lines(events: DataFrame) -> DataFrame:
     """(cart_id, item_id, units) for every line left with units > 0."""
-    ev = clean_events(events)
-    last_remove = (ev.where(F.col("action") == "remove").groupBy("cart_id", "item_id")
-                   .agg(F.max("seq").alias("_last_remove")))
-    adds = ev.where(F.col("action") == "add")
-    # Both sides grow with the events; keep it a shuffle join whatever the compressed input size suggests.
-    after = adds.join(last_remove.hint("shuffle_hash"), ["cart_id", "item_id"], "left").where(
-        F.col("_last_remove").isNull() | (F.col("seq") > F.col("_last_remove")))
-    return after.groupBy("cart_id", "item_id").agg(F.count(F.lit(1)).alias("units"))
+    last_remove = F.max(F.when(F.col("action") == "remove", F.col("seq"))).over(Window.partitionBy("cart_id", "item_id"))
+    after = clean_events(events).withColumn("_last_remove", last_remove).where(
+        (F.col("action") == "add") & (F.col("_last_remove").isNull() | (F.col("seq") > F.col("_last_remove"))))
+    # Retries of an add have its seq; the struct also counts an add without one.
+    return after.groupBy("cart_id", "item_id").agg(F.count_distinct(F.struct("seq")).alias("units"))
 
 
 def cart_totals(lines: DataFrame, prices: DataFrame) -> DataFrame:

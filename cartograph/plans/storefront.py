@@ -175,7 +175,7 @@ active AS (SELECT item_id FROM ({canonical}) WHERE sale_status = 1),
 ranked AS (
   SELECT p.*, row_number() OVER (PARTITION BY p.a ORDER BY p.cnt DESC, p.b ASC) AS rk
   FROM pairs p WHERE p.cnt >= 10 AND p.b IN (SELECT item_id FROM active))
-SELECT r.a, r.b, CAST(r.cnt AS BIGINT) AS cnt, floor(r.cnt / s.t_a * 10000 + 0.5) / 10000 AS conf,
+SELECT r.a, r.b, CAST(r.cnt AS BIGINT) AS cnt, (r.cnt * 20000 + s.t_a) // (s.t_a * 2) / 10000 AS conf,
        CAST(s.t_a AS BIGINT) AS t_a, 1 AS sale_status
 FROM ranked r JOIN sup s ON r.a IS NOT DISTINCT FROM s.a WHERE r.rk <= 10
 """

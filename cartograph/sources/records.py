@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 
 from cartograph.sources.tables import MissingInputError
 
+ARRAY_RECORDS = 10_000  # of one JSON array file
+
 
 def write_records(df: DataFrame, path: str, layout: str = "lines") -> None:
     """Write rows as UTF-8 JSON records, null fields kept as ``null``.
 
-    ``layout="lines"`` writes JSON Lines; ``layout="array"`` writes each partition as one JSON array
-    file, the form a browser fetches. Both are written in parallel, one file per partition.
+    ``layout="lines"`` writes JSON Lines; ``layout="array"`` writes files of one JSON array each, the form
+    a browser fetches, with at most ARRAY_RECORDS records. Both are written in parallel.
     """
     if layout == "lines":
         df.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
@@ -22,10 +24,11 @@ def write_records(df: DataFrame, path: str, layout: str = "lines") -> None:
     if layout != "array":
         raise ValueError(f"unknown layout {layout!r}; use 'lines' or 'array'")
     record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-    arrays = (df.select(record.alias("j"), F.spark_partition_id().alias("_part"))
-              .groupBy("_part")
+    block = F.floor(F.monotonically_increasing_id() % (1 << 33) / ARRAY_RECORDS)  # of the rows of a partition
+    arrays = (df.select(record.alias("j"), F.spark_partition_id().alias("_part"), block.alias("_block"))
+              .groupBy("_part", "_block")
               .agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list("j")), F.lit("]")).alias("value")))
-    arrays.select("value").write.mode("overwrite").text(path)
+    arrays.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,9 +51,10 @@ def read_records(spark: SparkSession, path: str, schema: StructType, optional: b
         if optional:
             return spark.createDataFrame([], schema)
         raise MissingInputError(f"missing input file: {path}")
-    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
-    multiline = bool(first) and first[0]["value"].lstrip().startswith("[") and \
-        not first[0]["value"].rstrip().endswith("]")
+    line = F.trim("value")
+    ends = F.substring(line, 1, 1).alias("first"), F.substring(line, -1, 1).alias("last")
+    found = spark.read.text(path).where(line != "").select(*ends).first()
+    multiline = found is not None and found["first"] == "[" and found["last"] != "]"
     return spark.read.schema(schema).option("multiLine", multiline).option("encoding", "UTF-8").json(path)
 
 

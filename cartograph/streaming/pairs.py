@@ -84,7 +84,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str)
     same = F.col("a").eqNullSafe(F.col("b"))
     change = (F.col("na") * F.col("nb") - F.col("ma") * F.col("mb")
               - F.when(same, F.col("da")).otherwise(F.lit(0)))
-    pair_delta = (x.join(y.hint("shuffle_hash"), BASKET).where((F.col("da") > 0) | (F.col("db") > 0))
+    pair_delta = (x.join(y.hint("merge"), BASKET).where((F.col("da") > 0) | (F.col("db") > 0))
                   .groupBy(F.struct("a", "b").alias("_p")).agg(F.sum(change).alias("d")))
     before = stored_pairs(spark, base, batch_id).select(F.struct("a", "b").alias("_p"), "cnt")
     updated = (before.join(pair_delta, "_p", "full")

@@ -56,6 +56,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(updated_date)" in text
 
 
+@pytest.mark.parametrize("query,scans,shuffles", [
+    (storefront.item_pair_counts, 1, 4), (catalog.cart_lines, 1, 1), (graph.sample_baskets, 3, 2)],
+    ids=["pairs", "carts", "sample"])
+def test_scans_and_shuffles_are_few(spark, sf0001, query, scans, shuffles):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") <= shuffles
+    assert plan.count("FileScan parquet") == scans
+
+
 def test_results_do_not_depend_on_partition_count(spark, sf0001):
     from compare import rows_of
 

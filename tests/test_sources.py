@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartograph.plans import storefront as sf
+from cartograph.sources import records
 from cartograph.sources import (MissingInputError, read_latest, read_records, read_table, union_transactions,
                                 write_records)
 
@@ -66,6 +68,17 @@ def test_records_round_trip_both_layouts(spark):
         assert '"price":null' in raw and decomposed in raw
 
 
+def test_array_files_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(records, "ARRAY_RECORDS", 10)
+    df = spark.range(95).repartition(2)
+    path = os.path.join(_tmp(), "out")
+    write_records(df, path, "array")
+    files = [open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".txt")]
+    sizes = [len(json.loads(text)) for text in files if text]
+    assert max(sizes) == 10 and sum(sizes) == 95
+    assert sorted(r.id for r in read_records(spark, path, df.schema).collect()) == list(range(95))
+
+
 def test_pretty_printed_array_and_optional_files(spark):
     folder = _tmp()
     with open(os.path.join(folder, "p.json"), "w", encoding="utf-8") as fh:

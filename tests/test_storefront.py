@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 
+from cartograph.functions import ratio_half_up
 from cartograph.operators import baskets as bk
 from cartograph.plans import storefront as sf
 
@@ -49,19 +51,23 @@ def test_rules_hand_case(spark):
     assert got == {("A", "A"), ("B", "A")}
 
 
-def test_pairs_are_symmetric_and_salting_is_exact(spark, monkeypatch):
+def test_pairs_are_symmetric_and_slicing_is_exact(spark, monkeypatch):
     big = [f"i{j}" for j in range(40)] * 2
     tx = _tx(spark, [["A", "B", "B"], big, ["C"], ["A", "A"]])
     plain = {(r.a, r.b): r.cnt for r in bk.item_pairs(bk.basket_items(tx)).collect()}
-    monkeypatch.setattr(bk, "SALT_MIN_ITEMS", 5)
-    monkeypatch.setattr(bk, "SALT_BUCKETS", 4)
-    salted = {(r.a, r.b): r.cnt for r in bk.item_pairs(bk.basket_items(tx)).collect()}
-    assert plain == salted
+    monkeypatch.setattr(bk, "SLICE_ITEMS", 7)
+    sliced = {(r.a, r.b): r.cnt for r in bk.item_pairs(bk.basket_items(tx)).collect()}
+    assert plain == sliced
     assert all(plain[(b, a)] == c for (a, b), c in plain.items())
     assert plain[("A", "A")] == 2 and plain[("B", "B")] == 2 and plain[("A", "B")] == 2
     assert plain[("i0", "i1")] == 4 and plain[("i0", "i0")] == 2
 
 
+def test_exact_ties_round_up(spark):
+    got = spark.createDataFrame([(57, 800), (1, 3), (2, 3), (3, 2)], "n long, d long").select(ratio_half_up(F.col("n"), F.col("d"), 4))
+    assert [r[0] for r in got.collect()] == [0.0713, 0.3333, 0.6667, 1.5]
+
+
 def test_null_keys_form_baskets(spark):
     rows = [(None, "A", None), (None, "B", None), (7, None, "2031-03-03 10:00:00"), (7, "A", "2031-03-03 10:00:00")]
     tx = spark.createDataFrame(rows, "customer_id long, item_id string, ts string").selectExpr(
