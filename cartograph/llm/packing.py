@@ -47,14 +47,16 @@ def _encoder(path: str) -> Callable[[str], bytes]:
             else:
                 head, *rest = text.split(" ")
                 pieces = [head, *(" " + piece for piece in rest)]
-            new = list(set(pieces).difference(known))
-            if new:
+            found = list(map(known.get, pieces))
+            if None in found:
+                new = list(set(pieces).difference(known))
                 if len(known) + len(new) > CACHED_WORDS:
                     known.clear()
                     new = list(set(pieces))
                 for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     known[piece] = np.array(coded.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, pieces))
+                found = map(known.__getitem__, pieces)
+            return b"".join(found)
 
         _encoders[path] = encode
     return _encoders[path]
