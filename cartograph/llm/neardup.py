@@ -8,6 +8,10 @@ a band are candidates, and each candidate link is confirmed on the full sets.
 Equal sets are merged first. In a bucket of up to ``SMALL_BUCKET`` sets all pairs are compared; in a larger one
 every set is compared with the bucket's hub, the set that shares buckets with most others: the original in a
 group of edited copies. So the work grows with the documents and not with the square of a group.
+
+Sets of a large bucket that the hub leaves in different groups may still be similar to each other. Those pairs
+are found exactly: with shingles ordered by rarity, similar sets share one of their first quarter, and early
+enough for the required number to follow.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartograph.llm.components import components
@@ -92,12 +96,15 @@ def _scanned(docs: DataFrame, sketch: bool) -> DataFrame:
         f"doc_id {kind}, n_shingles bigint, set_id binary, {last} array<bigint>")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs a, b of set numbers to compare."""
+def _buckets(sets: DataFrame) -> DataFrame:
+    """node, band and size of each bucket with several sets."""
     placed = sets.select("node", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = stored(placed.join(shared, "band"), "buckets")
+    return stored(placed.join(shared, "band"), "buckets")
+
 
+def _candidates(placed: DataFrame) -> DataFrame:
+    """Pairs a, b of set numbers to compare: all of small buckets, those with the hub of large ones."""
     members = placed.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     later = F.transform("nodes", lambda a, k: F.transform(
         F.slice("nodes", k + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b"))))
@@ -111,6 +118,45 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return small.union(starred.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
+def _undecided(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """node and root of the sets in large buckets that hold more than one group."""
+    large = placed.where(F.col("size") > SMALL_BUCKET).join(roots, "node", "left").select(
+        "band", "node", F.coalesce("root", "node").alias("root"))
+    mixed = large.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return large.join(mixed, "band").select("node", "root").distinct()
+
+
+def _remaining(full: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs a, b of ``members`` with different roots that can still be similar, by their rarest shingles.
+
+    Shingles that only one group has come first in the order; they take places, but can't link two groups.
+    """
+    rows = stored(full.join(members, "node").select("node", "root", "n", F.explode("shingles").alias("shingle")), "undecided")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"))
+    shared = stored(shared.where("low < high").select("shingle", "sets"), "shared-shingles")
+    own = Window.partitionBy("node")
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "shingle"))
+    early = rows.join(shared, "shingle").withColumn("place", place).where(100 * (F.col("n") - F.col("place") + 1) >= SIMILARITY * F.col("n"))
+    early = stored(early.select("shingle", "node", "root", "n", "place"), "rare-shingles")
+
+    # Only sets outside the most frequent group of a shingle look for partners, so a large group isn't paired with itself.
+    groups = early.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"))
+    seeking = stored(early.join(groups, "shingle").where("root <> main").drop("main"), "seeking")
+    left, right = (side.select(*(F.col(c).alias(f"{c}_{name}") for c in early.columns)) for side, name in ((seeking, "a"), (early, "b")))
+    most = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("n_a") + F.col("n_b"))
+    found = left.join(right, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+    return found.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full sets are similar enough."""
+    left, right = (full.select(*(F.col(c).alias(f"{c}_{side}") for c in full.columns)) for side in "ab")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    compared = pairs.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b")).withColumn("common", common)
+    return compared.where(100 * F.col("common") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row.
 
@@ -123,19 +169,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = sketched.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
-    pairs = stored(_candidates(sets), "pairs")
+    placed = _buckets(sets)
+    pairs = stored(_candidates(placed), "pairs")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
         sets.select("node", "set_id", "first_id", "n"), "node")
     texts = docs.select("doc_id", "text").join(named.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     full = _scanned(texts, False).select("set_id", "shingles").join(named, "set_id").dropDuplicates(["node"])
     full = stored(full.select("node", "n", "shingles"), "shingles")
-    left, right = (full.select(*(F.col(c).alias(f"{c}_{side}") for c in full.columns)) for side in "ab")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    compared = pairs.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b")).withColumn("common", common)
-    links = compared.where(100 * F.col("common") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("common")))
 
-    roots = components(links.select("a", "b"))
+    roots = components(_links(pairs, full))
+    more = _links(_remaining(full, _undecided(placed, roots)), full)
+    roots = components(roots.toDF("a", "b").union(more))
     rooted = sets.select("node", "set_id", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("set_id", "component_id")

@@ -107,6 +107,18 @@ def test_near_duplicate_groups(docs, rows):
     assert Counter(map(tuple, neardup.near_duplicates(docs).collect())) == expected
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    """Each text is similar to the next of its chain only, so no hub links them all."""
+    monkeypatch.setattr(neardup, "SMALL_BUCKET", 1)
+    rng = random.Random(8)
+    rows = []
+    for chain in range(3):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        rows += [(100 * chain + k, " ".join(words[10 * k:10 * k + 100])) for k in range(30)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 100 * 100) for i, _ in rows}
+
+
 def test_quality_counts(docs, rows):
     found = {(r.doc_id, r.n_words, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in quality.quality_verdicts(docs).collect()}
     for doc_id, text, *_ in rows:
