@@ -123,6 +123,7 @@ def _undecided(placed: DataFrame, roots: DataFrame) -> DataFrame:
     large = placed.where(F.col("size") > SMALL_BUCKET).join(roots, "node", "left").select(
         "band", "node", F.coalesce("root", "node").alias("root"))
     mixed = large.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    mixed = stored(mixed.select("band"), "mixed-buckets")  # next to a plain table a very large bucket needn't go to one task
     return large.join(mixed, "band").select("node", "root").distinct()
 
 
