@@ -51,7 +51,8 @@ def shingle_sets(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray
         owner.append(short)
     keys = np.concatenate(owner).astype(np.uint64) << np.uint64(_HASH_BITS)
     keys = np.unique(keys | (np.concatenate(found) >> np.uint64(64 - _HASH_BITS)))
-    first = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
+    first = np.searchsorted(keys, np.arange(len(counts), dtype=np.uint64) << np.uint64(_HASH_BITS))
+    first = np.append(first, len(keys))  # the number after the last text may not fit above the hash
     return keys & np.uint64((1 << _HASH_BITS) - 1), first
 
 

@@ -119,6 +119,16 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 100 * 100) for i, _ in rows}
 
 
+def test_near_duplicates_among_many_short_texts(spark):
+    """Thousands of short texts are scanned at once, and the last of each scan counts like the others."""
+    rows = [(i, f"only text {i} says {i}") for i in range(9000)]
+    rows[4095] = (4095, rows[7][1])
+    rows[8191] = (8191, "")
+    found = {r.doc_id: r for r in neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert (found[4095].n_shingles, found[4095].component_id, found[8191].n_shingles) == (1, 7, 0)
+    assert [i for i, r in found.items() if not r.kept] == [4095]
+
+
 def test_quality_counts(docs, rows):
     found = {(r.doc_id, r.n_words, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in quality.quality_verdicts(docs).collect()}
     for doc_id, text, *_ in rows:
