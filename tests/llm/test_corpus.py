@@ -139,6 +139,18 @@ def test_quality_counts(docs, rows):
         assert (doc_id, len(words), len(lines) - len(set(lines)), len(again), failed) in found
 
 
+def test_perplexity_rejects_what_the_rules_pass(spark):
+    rng = random.Random(3)
+    plain = [_text(rng, rng.randrange(150, 400)) for _ in range(400)]
+    # Made up for the test: texts with symbols attached to some of their words.
+    junk = [" ".join(w + "#" * (rng.random() < 0.03) for w in _text(rng, 300).split()) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(plain + junk)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    found = quality.quality_verdicts(docs).collect()
+    assert not any(r.base_failed for r in found)
+    assert not any(r.kept for r in found if r.doc_id >= len(plain))
+    assert sum(not r.kept for r in found if r.doc_id < len(plain)) <= len(plain) // 100
+
+
 def test_smoothed_probabilities_add_up():
     import numpy as np
 
