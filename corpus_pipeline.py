@@ -23,9 +23,15 @@ MIN_LANGUAGE_SCORE = 0.3  # below, a text is in no language known from the label
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose text is in one of the labelled languages, and name it where it wasn't."""
+    """Keep documents whose text is in one of the labelled languages, and name it where it wasn't.
+
+    Where no document has a label to learn from, all whose text has a letter stay, without a language.
+    """
     columns = docs.columns
-    found = predict_languages(docs, fit_languages(docs))
+    network = fit_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, network)
     found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
 

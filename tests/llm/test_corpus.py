@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cartograph.llm import decontaminate, language, licenses, neardup, packing, privacy, quality, repeats, shards, urls
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string, _key int"
@@ -173,6 +174,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(odd, None).collect()} == {"und"}
 
 
+def test_documents_stay_where_no_language_is_labelled(spark):
+    rows = [(1, "some plain words", None), (2, "été", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
+
+
 def test_personal_data_and_its_removal(spark):
     # All addresses, numbers and keys are made up for the test.
     text = "é a.b@c.example.org, 10.0.0.255 10.0.0.256 x 4111-1111-1111-1111 y 4111-1111-1111-1112 z +1 (555) 010-9999 @x a@b"
