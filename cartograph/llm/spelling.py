@@ -9,7 +9,6 @@ in its second half only: frontiers stay small, and no node near the root is met
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ MIN_COUNT = 5
 MIN_RATIO = 5  # a form stands at least so many times as often as its variant
 TRIE_LETTERS = 48  # longer words, if any, are compared by what is left without one letter
 TYPO_EVERY = 199
+STORED_LEVELS = 4  # levels walked before the frontier is written
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -34,9 +34,10 @@ def document_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: i
     With ``typo_every`` a repeatable share of (document, word) pairs loses one letter, so that variants are known: those
     whose crc32 of ``<doc_id>:<word>`` it divides. Texts that are null, and a null doc_id, count as empty.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
-    runs = F.regexp_extract_all(text, F.lit(f"[a-zÀ-ÿ]{{{min_letters},}}"), F.lit(0))
-    found = docs.select("doc_id", F.explode(runs).alias("word"))
+    runs = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"[A-Za-zÀ-ÿ]{{{min_letters},}}"), F.lit(0))
+    plain = F.octet_length("run") == F.length("run")  # lower() would also change letters outside ASCII
+    lowered = F.when(plain, F.lower("run")).otherwise(F.translate("run", _UPPER, _LOWER))
+    found = docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", lowered.alias("word"))
     if typo_every:
         mark = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("word")))
         at = (F.col("_mark") % F.length("word")).cast("int")
@@ -63,7 +64,7 @@ def _trie(paths: DataFrame) -> DataFrame:
 def _advance(states: DataFrame, trie: DataFrame) -> DataFrame:
     """Move every state by one letter of its path, spending its edit in each way that can still lead to a word.
 
-    Of two words of one length only the smaller letter is replaced, and of two lengths the longer word loses a letter:
+    States at the end of a word stay. Of two words of one length only the smaller letter is replaced, and of two lengths the longer word loses a letter:
     each pair is found from one side.
     """
     letter, after = F.substr("path", F.col("at") + 1, F.lit(1)), F.substr("path", F.col("at") + 2, F.lit(1))
@@ -75,10 +76,10 @@ def _advance(states: DataFrame, trie: DataFrame) -> DataFrame:
     replaced = F.transform(F.filter("letters", lambda x: x > F.col("letter")), lambda x: state(F.concat("node", x), 1))
     dropped = F.when(F.col("letter") != F.col("after"), F.array(state(F.col("node"), 1)))
     unedited = F.concat(F.array(state(own, 0)), replaced, F.coalesce(dropped, F.array()))
-    fits = F.array_contains("letters", F.col("letter"))
-    following = (F.when((F.col("edits") == 0) & (F.col("letter") != ""), unedited)
-                 .when((F.col("edits") == 1) & fits, F.array(state(own, 1))))
-    met = states.withColumns({"letter": letter, "after": after}).join(trie, "node")
+    following = (F.when(F.col("at") > F.length("path"), F.array(F.struct("at", "node", "edits")))
+                 .when((F.col("edits") == 0) & (F.col("letter") != ""), unedited)
+                 .when((F.col("edits") == 1) & F.array_contains("letters", F.col("letter")), F.array(state(own, 1))))
+    met = states.withColumns({"letter": letter, "after": after}).join(trie, "node", "left")
     return met.select("path", F.inline(following))
 
 
@@ -89,20 +90,17 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
     longest = words.agg(F.max(F.length("word"))).first()[0] or 0
     states = paths.select("path", _half(F.col("path")).alias("at")).select(
         "path", "at", F.substr("path", F.lit(1), F.col("at")).alias("node"), F.lit(0).alias("edits"))
-    ended = F.col("at") > F.length("path")
-    found = []
-    for _ in range(longest - longest // 2 + 1 if longest else 0):
-        states = stored(_advance(states, trie), "frontier")
-        found.append(states.where(ended))
-        states = states.where(~ended)
-    if not found:
-        return words.select(F.col("word").alias("a"), F.col("word").alias("b")).limit(0)
+    for level in range(1, longest - longest // 2 + 2):
+        states = _advance(states, trie)
+        if level % STORED_LEVELS == 0:
+            states = stored(states, "frontier")
+    pairs = states.where(F.col("at") > F.length("path"))
 
     def word(path: str) -> Column:
         letters = F.substr(path, F.lit(2))
         return F.when(F.startswith(path, F.lit("<")), F.reverse(letters)).otherwise(letters)
 
-    return reduce(DataFrame.union, found).select(word("path").alias("a"), word("node").alias("b"))
+    return pairs.select(word("path").alias("a"), word("node").alias("b"))
 
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
