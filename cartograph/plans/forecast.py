@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.operators import demand as dm
 from cartograph.operators import forecast as fc
 from cartograph.plans import inputs
 from cartograph.session import ensure_checkpoint_dir, work_dir
@@ -124,6 +125,22 @@ def forecast_meta_job(spark: SparkSession, folder: str, out_dir: str | None = No
         F.col("generated_at").cast("timestamp").alias("generated_at"))
 
 
+def demand_model_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Learned demand of every store and item in the last week, weeks without sales included.
+
+    Writes the expected units as a table and, as a JSON record, the backtest's log error beside that of the fixed-weight
+    forecast over the same series. Fails when there is no valid date or only one week.
+    """
+    base = out_dir.rstrip("/") if out_dir else work_dir(spark, "demand")
+    bt = backtest(spark, _lines(spark, folder))
+    write_table(dm.learned_demand(bt.train, bt.last_week), f"{base}/expected")
+    stored = read_table(spark, f"{base}/expected")
+    errors = spark.range(1).select(dm.log_error(stored, bt.test, "expected_qty").alias("learned"),
+                                   dm.log_error(bt.predictions, bt.test, "qty").alias("fixed_weights"))
+    write_records(errors, f"{base}/backtest")
+    return stored
+
+
 # Reference SQL (DuckDB dialect) for the forecast queries.
 
 _FORECAST_CTE = """
