@@ -3,10 +3,11 @@
 from cartograph.functions.numeric import parse_price, ratio_half_up, round_half_up, safe_ratio
 from cartograph.functions.ranking import dedupe_top_k, top_k
 from cartograph.functions.sizes import SIZE_ORDER, size_rank
-from cartograph.functions.text import fold_accents, is_blank, trim_ws, word_tokens
+from cartograph.functions.text import compose_accents, fold_accents, is_blank, trim_ws, word_tokens
 
 __all__ = [
     "SIZE_ORDER",
+    "compose_accents",
     "dedupe_top_k",
     "fold_accents",
     "is_blank",

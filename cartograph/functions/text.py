@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +56,9 @@ def fold_accents(col: Column) -> Column:
 def word_tokens(col: Column) -> Column:
     """Maximal runs of letters and digits of the folded text, as an array of strings."""
     return F.regexp_extract_all(fold_accents(col), F.lit(r"([\p{L}\p{N}]+)"), 1)
+
+
+@F.pandas_udf("string")
+def compose_accents(texts: pd.Series) -> pd.Series:
+    """Text in Unicode's composed form, which Spark has no function for; apply it to distinct values."""
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")

@@ -38,3 +38,23 @@ def cart_totals(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.groupBy("cart_id").agg(
         F.sum("units").cast("long").alias("units"),
         F.sum(F.col("units") * F.coalesce(F.col("price"), F.lit(0.0))).cast("double").alias("total"))
+
+
+def abandoned_carts(events: DataFrame, tx: DataFrame, prices: DataFrame) -> DataFrame:
+    """Carts with lines that their customer didn't buy afterwards: customer, end of the cart, and what was left behind.
+
+    A cart belongs to the customer of its last event and ends with its latest one. A line was bought if the customer has
+    a sales line of the item from then on; how many units doesn't matter. Guests have bought nothing. Sales are reduced
+    to the last purchase of each customer and item before they meet the carts.
+    """
+    carts = events.groupBy("cart_id").agg(F.max_by("customer_id", "seq").alias("customer_id"),
+                                          F.max("event_ts").alias("last_event_at"))
+    last = tx.where("customer_id IS NOT NULL AND item_id IS NOT NULL AND updated_date IS NOT NULL").groupBy(
+        "customer_id", "item_id").agg(F.max("updated_date").alias("last_bought"))
+    left = cart_lines(events).join(carts, "cart_id").join(last, ["customer_id", "item_id"], "left")
+    left = left.where(F.col("last_bought").isNull() | (F.col("last_bought") < F.col("last_event_at")))
+    priced = left.join(prices.select("item_id", "price"), "item_id", "left")
+    return priced.groupBy("cart_id").agg(
+        F.first("customer_id").alias("customer_id"), F.first("last_event_at").alias("last_event_at"),
+        F.count(F.lit(1)).alias("n_items"), F.sum("units").alias("units"),
+        F.sum(F.col("units") * F.coalesce("price", F.lit(0.0))).alias("value"))

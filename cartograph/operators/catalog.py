@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartograph.functions import parse_price, size_rank, word_tokens
+from cartograph.functions import compose_accents, parse_price, size_rank, word_tokens
 from cartograph.sources.tables import ORDER_COLS
 
 ITEM_COLUMNS = ("item_id", "price", "category_l1", "category_l2", "category_l3", "category", "brand",
@@ -90,6 +90,22 @@ def category_dimension(items: DataFrame, tokens: Sequence[str] = EXCLUDED_TOKENS
     )
 
 
+def category_spellings(items: DataFrame) -> DataFrame:
+    """category_l1, category_l2, category_key, n_rows and agreed_key for every spelling of a category ('Unknown' for null).
+
+    Spellings are the same category when both levels agree in composed, lower-case form without spaces around; accents
+    count. The one with most catalog rows is agreed upon, on ties the first by code point. Only distinct spellings, which
+    the category tree bounds, are composed and ranked.
+    """
+    levels = [F.coalesce(c, F.lit("Unknown")).alias(c) for c in ("category_l1", "category_l2")]
+    spellings = items.select(*levels).groupBy("category_l1", "category_l2").agg(F.count(F.lit(1)).alias("n_rows"))
+    key = F.concat_ws(" | ", "category_l1", "category_l2")
+    same = [F.trim(F.lower(compose_accents(c))) for c in ("category_l1", "category_l2")]
+    keyed = spellings.select("*", key.alias("category_key"), F.struct(*same).alias("_same"))
+    agreed = F.first("category_key").over(Window.partitionBy("_same").orderBy(F.col("n_rows").desc(), "category_key"))
+    return keyed.select("category_l1", "category_l2", "category_key", "n_rows", agreed.alias("agreed_key"))
+
+
 def build_products(items: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
     """Storefront product records, one per catalog row (repeats and conflicts kept).
 

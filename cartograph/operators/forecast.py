@@ -67,6 +67,21 @@ def holdout_split(weekly: DataFrame, last_week: int) -> DataFrame:
     return weekly.withColumn("split", F.when(F.col("week") == last_week, "test").otherwise("train"))
 
 
+def split_last_week(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dated sales lines of the weeks before the last one, and those of the last week.
+
+    Fails when there is no dated line or only one week.
+    """
+    day = F.to_date("updated_date")
+    first, last = lines.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        raise ForecastInputError("no sales line has a valid updated_date")
+    start = first + dt.timedelta((last - first).days // 7 * 7)
+    if start == first:
+        raise ForecastInputError("sales cover a single week; a backtest needs at least two")
+    return lines.where(day < F.lit(start)), lines.where(day >= F.lit(start))
+
+
 def series_features(train: DataFrame) -> DataFrame:
     """Per series: n_weeks, ma2 (mean of the two newest observed weeks), avg_all and trend
     (ma2 minus the mean of the 3rd and 4th newest, 0 when there is no 3rd week).

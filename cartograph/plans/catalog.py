@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartograph.operators import carts as ct
 from cartograph.operators import catalog as cat
+from cartograph.operators import changes as ch
 from cartograph.operators import search as se
 from cartograph.functions import trim_ws
 from cartograph.plans import inputs
-from cartograph.sources import union_transactions
+from cartograph.sources import newest_files, read_table, union_transactions
 from cartograph.plans.storefront import CANONICAL_ITEMS_SQL
 from cartograph.sources.tables import ORDER_COLS
 
@@ -89,6 +90,25 @@ def cart_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return ct.cart_totals(cart_lines(spark, folder), prices)
 
 
+def abandoned_carts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Carts whose items the customer never bought afterwards, with the value left behind."""
+    prices = cat.canonical_items(inputs.catalog(spark, folder)).select("item_id", "price")
+    return ct.abandoned_carts(inputs.cart_events(spark, folder), inputs.current_lines(spark, folder), prices)
+
+
+def catalog_changes(spark: SparkSession, folder: str, pattern: str = "catalog_items*") -> DataFrame:
+    """Items added, removed or changed between the two newest catalog exports of ``folder``, with price and status."""
+    new, old = (read_table(spark, path, cat.ITEM_REQUIRED) for path in newest_files(spark, folder, pattern, 2))
+    return ch.changed_rows(old, new, "item_id").select(
+        "item_id", "change", "changed_columns", F.col("old.price").alias("old_price"), F.col("new.price").alias("new_price"),
+        F.col("old.sale_status").alias("old_status"), F.col("new.sale_status").alias("new_status"))
+
+
+def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored spelling of a catalog category with the one to use for all of them."""
+    return cat.category_spellings(inputs.read_input(spark, folder, "catalog_items"))
+
+
 # Reference SQL (DuckDB dialect).
 
 FLAG_EXCLUDED_ITEMS_SQL = """
@@ -169,3 +189,25 @@ SELECT v.item_id, CAST(v.views AS BIGINT) AS views, CAST(coalesce(s.units, 0) AS
        coalesce(s.units, 0) / v.views AS units_per_view
 FROM v LEFT JOIN s ON v.item_id = s.item_id
 """
+
+ABANDONED_CARTS_SQL = "WITH " + _CART_LINES_CTE + """,
+canon AS (""" + CANONICAL_ITEMS_SQL + """),
+carts AS (SELECT cart_id, arg_max(coalesce(customer_id, -1), seq) AS customer_id, max(event_ts) AS last_event_at
+          FROM cart_events GROUP BY 1)
+SELECT l.cart_id, nullif(c.customer_id, -1) AS customer_id, c.last_event_at, count(*) AS n_items,
+       CAST(sum(l.units) AS BIGINT) AS units, CAST(sum(l.units * coalesce(p.price, 0.0)) AS DOUBLE) AS value
+FROM lines l JOIN carts c ON l.cart_id = c.cart_id LEFT JOIN canon p ON p.item_id = l.item_id
+WHERE NOT EXISTS (SELECT 1 FROM basket_lines b WHERE b.customer_id = c.customer_id AND b.item_id = l.item_id
+                  AND b.updated_date >= c.last_event_at)
+GROUP BY ALL
+"""
+
+CATEGORY_SPELLINGS_SQL = """
+WITH s AS (SELECT coalesce(category_l1, 'Unknown') AS category_l1, coalesce(category_l2, 'Unknown') AS category_l2,
+                  count(*) AS n_rows FROM catalog_items GROUP BY ALL),
+k AS (SELECT *, category_l1 || ' | ' || category_l2 AS category_key, trim(lower(nfc_normalize(category_l1))) AS a,
+             trim(lower(nfc_normalize(category_l2))) AS b FROM s)
+SELECT category_l1, category_l2, category_key, n_rows,
+       first_value(category_key) OVER (PARTITION BY a, b ORDER BY n_rows DESC, category_key) AS agreed_key
+FROM k
+"""

@@ -85,6 +85,19 @@ def _only(spark: SparkSession, targets: DataFrame, item_ids) -> DataFrame:
     return targets.join(wanted, "target_id", "left_semi")
 
 
+def method_lists(canonical: DataFrame, targets: DataFrame, lines: DataFrame, methods=METHODS) -> DataFrame:
+    """The chosen ``methods``' ranked lists for ``targets``, built from the catalog and the sales ``lines``."""
+    parts = {}
+    if "fbt" in methods:
+        parts["fbt"] = rc.fbt_lookup(bk.fbt_rules(lines, canonical), targets).withColumnRenamed("confidence", "score")
+    if "similar" in methods:
+        parts["similar"] = rc.similar_items(canonical, targets, 15).withColumnRenamed("similarity_score", "score")
+    if "upsell" in methods:
+        parts["upsell"] = rc.upsell_by_price(canonical, bk.popularity(lines), targets, 10).withColumnRenamed(
+            "upsell_score", "score")
+    return rc.recommend_all(parts)
+
+
 def recommendations_cli_job(spark: SparkSession, folder: str, methods=METHODS, item_ids=None) -> DataFrame:
     """For every catalog item (or only ``item_ids``): bought-together, similar-item and price-upsell
     lists in one table.
@@ -95,17 +108,7 @@ def recommendations_cli_job(spark: SparkSession, folder: str, methods=METHODS, i
     if unknown:
         raise ValueError(f"unknown methods {sorted(unknown)}; choose from {METHODS}")
     targets = _only(spark, catalog_targets(spark, folder), item_ids)
-    canonical = _canonical(spark, folder)
-    parts = {}
-    if "fbt" in methods:
-        parts["fbt"] = rc.fbt_lookup(sf.rules(spark, folder), targets).withColumnRenamed("confidence", "score")
-    if "similar" in methods:
-        parts["similar"] = rc.similar_items(canonical, targets, 15).withColumnRenamed("similarity_score", "score")
-    if "upsell" in methods:
-        popularity = bk.popularity(inputs.current_lines(spark, folder))
-        parts["upsell"] = rc.upsell_by_price(canonical, popularity, targets, 10).withColumnRenamed(
-            "upsell_score", "score")
-    return rc.recommend_all(parts)
+    return method_lists(_canonical(spark, folder), targets, inputs.current_lines(spark, folder), methods)
 
 
 def storefront_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None,

@@ -4,6 +4,7 @@ from cartograph.sources.records import read_records, write_records, write_table
 from cartograph.sources.tables import (
     ORDER_COLS,
     MissingInputError,
+    newest_files,
     read_latest,
     read_table,
     union_transactions,
@@ -12,6 +13,7 @@ from cartograph.sources.tables import (
 __all__ = [
     "ORDER_COLS",
     "MissingInputError",
+    "newest_files",
     "read_latest",
     "read_records",
     "read_table",

@@ -39,24 +39,34 @@ def read_table(spark: SparkSession, path: str, required: Sequence[str] = (), wit
     return df
 
 
-def latest_file(spark: SparkSession, folder: str, pattern: str) -> str:
-    """Path of the most recently modified table in ``folder`` whose name matches the glob ``pattern``.
+def newest_files(spark: SparkSession, folder: str, pattern: str, n: int) -> list[str]:
+    """Paths of the ``n`` most recently modified tables in ``folder`` whose names match the glob ``pattern``, newest first.
 
-    A table is a single file, or a folder of part files as new as the newest of them. The listing runs as a Spark job over file metadata only (the file content is never read).
+    A table is a single file, or a folder of part files as new as the newest of them. The listing runs as a Spark job
+    over file metadata only (the file content is never read). Fails naming the pattern when fewer match.
     """
+    base = urlparse(folder).path.rstrip("/") + "/"
     try:
         listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                    .load(f"{folder.rstrip('/')}/{pattern}").select("path", "modificationTime"))
-        newest = listing.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).first()
+        inside = F.locate(base, F.col("path")) + len(base)
+        name = F.substring_index(F.substr("path", inside), "/", 1)
+        table = F.concat(F.substr("path", F.lit(1), inside - 1), name)
+        newest = listing.groupBy(table.alias("table")).agg(F.max("modificationTime").alias("time"))
+        found = [r["table"] for r in newest.orderBy(F.col("time").desc(), F.col("table").desc()).limit(n).collect()]
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingInputError(f"no file matching {pattern!r} in {folder}") from exc
         raise
-    if newest is None:
-        raise MissingInputError(f"no file matching {pattern!r} in {folder}")
-    path, base = newest["path"], urlparse(folder).path.rstrip("/") + "/"
-    end = path.find("/", path.index(base) + len(base))
-    return path if end < 0 else path[:end]
+    if len(found) < n:
+        raise MissingInputError(f"no file matching {pattern!r} in {folder}" if not found else
+                                f"only {len(found)} of {n} files matching {pattern!r} in {folder}")
+    return found
+
+
+def latest_file(spark: SparkSession, folder: str, pattern: str) -> str:
+    """Path of the most recently modified table in ``folder`` whose name matches the glob ``pattern``."""
+    return newest_files(spark, folder, pattern, 1)[0]
 
 
 def read_latest(spark: SparkSession, folder: str, pattern: str, required: Sequence[str] = (),
