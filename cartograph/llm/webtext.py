@@ -233,10 +233,13 @@ class Field:
         weight = self.weights.get
         drop = keep = 0.0
         came: list[tuple[bool, bool]] = []
-        for block in blocks:
-            from_keep = (drop + dd < keep + kd, drop + dk < keep + kk)
-            came.append(from_keep)
+        for k, block in enumerate(blocks):
             odds = sum(weight(f, 0.0) for f in block.features)
+            if not k:
+                drop, keep = 0.0, odds
+                came.append((False, False))
+                continue
+            came.append((drop + dd < keep + kd, drop + dk < keep + kk))
             drop, keep = max(drop + dd, keep + kd), max(drop + dk, keep + kk) + odds
         kept = keep > drop
         out = []
