@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # White space as a storefront trims it: ASCII space and controls plus the Unicode space separators.
 WS_CLASS = r"[\s\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF]"
@@ -58,7 +59,7 @@ def word_tokens(col: Column) -> Column:
     return F.regexp_extract_all(fold_accents(col), F.lit(r"([\p{L}\p{N}]+)"), 1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def compose_accents(texts: pd.Series) -> pd.Series:
     """Text in Unicode's composed form, which Spark has no function for; apply it to distinct values."""
     return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
