@@ -33,6 +33,17 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column
     return units.cast("double") / F.lit(float(scale))
 
 
+def quotient_half_up(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator / denominator rounded half up to ``places`` decimals; null if the denominator is null or zero.
+
+    The half is added before dividing, so that exact ties of whole numbers (as prices and counts are) go up: dividing
+    first may leave a double just below the tie.
+    """
+    scale = float(10**places)
+    numerator, denominator = numerator.cast("double"), denominator.cast("double")
+    return F.floor(F.try_divide(numerator * (2 * scale) + denominator, denominator * 2)).cast("double") / F.lit(scale)
+
+
 def parse_price(col: Column, dtype: DataType | None = None) -> Column:
     """Read a price leniently as a double: trimmed decimal text, otherwise null.
 

@@ -139,6 +139,6 @@ def approx_top_sellers(tx: DataFrame, k: int = 100, max_items_tracked: int = 100
     counters and sketches are merged, so memory stays bounded however many distinct items there are.
     Counts are within about 3.5·n / max_items_tracked of the truth (exact while the distinct items fit).
     """
-    top = tx.select(F.expr(f"approx_top_k(item_id, {int(k)}, {int(max_items_tracked)})").alias("top"))
+    top = tx.where(F.col("item_id").isNotNull()).select(F.expr(f"approx_top_k(item_id, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return (top.select(F.explode("top").alias("t"))
             .select(F.col("t.item").cast("string").alias("item_id"), F.col("t.count").cast("long").alias("purchase_count")))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartograph.functions import dedupe_top_k, round_half_up, top_k
+from cartograph.functions import dedupe_top_k, quotient_half_up, round_half_up, top_k
 from cartograph.operators import similarity as sim
 from cartograph.session import materialize
 
@@ -80,7 +80,8 @@ def similar_items(items: DataFrame, targets: DataFrame | None = None, k: int = 1
     return ranked.select("target_id", F.col("rank").cast("int"), "item_id", label.alias("same_category"),
                          round_half_up(F.col("_points") / F.lit(15.0), 4).alias("similarity_score"),
                          F.col("t_price").alias("price_original"), F.col("price").alias("price_similar"),
-                         round_half_up(F.col("_pdiff"), 4).alias("price_diff_percent"))
+                         quotient_half_up(F.abs(F.col("price") - F.col("t_price")), F.col("t_price"), 4)
+                         .alias("price_diff_percent"))
 
 
 def _storefront_levels(products: DataFrame) -> DataFrame:
@@ -180,8 +181,9 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
         + F.lit(0.2) * F.col("popularity_score"))
     ranked = top_k(scored, ["target_id"], [F.col("upsell_score").desc(), F.col("item_id").asc()], k)
     return ranked.select("target_id", F.col("rank").cast("int"), "item_id", "price",
-                         *[round_half_up(F.col(c), 4).alias(c) for c in
-                           ("upsell_score", "category_score", "price_score", "popularity_score")],
+                         *[round_half_up(F.col(c), 4).alias(c) for c in ("upsell_score", "category_score")],
+                         quotient_half_up(F.col("price") - F.col("t_price"), F.col("t_price"), 4).alias("price_score"),
+                         round_half_up(F.col("popularity_score"), 4).alias("popularity_score"),
                          F.col("purchase_count").cast("long"))
 
 

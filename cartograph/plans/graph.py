@@ -151,7 +151,8 @@ def category_neighbourhood(spark: SparkSession, folder: str, seeds=NEIGHBOURHOOD
 def select_graph_nodes(spark: SparkSession, folder: str, on: str = "edge", column: str = "source",
                        values=SELECTED_SOURCES) -> DataFrame:
     """Graph nodes selected by an attribute list on nodes or edges."""
-    return gr.select_nodes(graph_render_nodes(spark, folder), lift_graph(spark, folder), on, column, values)
+    parts = build_graph(spark, folder)
+    return gr.select_nodes(gr.graph_nodes(parts.support), parts.pruned, on, column, values)
 
 
 def category_graph_job(spark: SparkSession, folder: str, out_dir: str | None = None, formula: str = "lift",
@@ -238,7 +239,8 @@ weighted AS (
   SELECT *, {weight} AS weight FROM metrics {lift_filter}),
 edges AS (
   SELECT source, target, count_ab, count_a, count_b,
-         floor(p_b_given_a * 1e6 + 0.5) / 1e6 AS p_b_given_a, floor(p_a_given_b * 1e6 + 0.5) / 1e6 AS p_a_given_b,
+         (count_ab * 2000000 + count_a) // (count_a * 2) / 1e6 AS p_b_given_a,
+         (count_ab * 2000000 + count_b) // (count_b * 2) / 1e6 AS p_a_given_b,
          floor(lift * 1e6 + 0.5) / 1e6 AS lift, floor(weight * 1e6 + 0.5) / 1e6 AS weight
   FROM weighted),
 mirrored AS (

@@ -157,7 +157,7 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY target_id ORDER BY pts DESC
 SELECT target_id, CAST(rk AS INTEGER) AS rank, item_id,
        CASE tier WHEN 10 THEN 'L3' WHEN 7 THEN 'L2' WHEN 5 THEN 'L1' ELSE 'None' END AS same_category,
        floor(CAST(pts AS DOUBLE) / 15 * 10000 + 0.5) / 10000 AS similarity_score, tp AS price_original,
-       p AS price_similar, floor(pdiff * 10000 + 0.5) / 10000 AS price_diff_percent
+       p AS price_similar, floor((abs(p - tp) * 20000 + tp) / nullif(tp * 2, 0)) / 10000 AS price_diff_percent
 FROM ranked WHERE rk <= 15
 """
 
@@ -203,7 +203,7 @@ pop AS (SELECT item_id, count(*) AS n FROM basket_lines GROUP BY item_id),
 items AS (SELECT canon.*, coalesce(pop.n, 0) AS pc FROM canon LEFT JOIN pop ON canon.item_id = pop.item_id
           WHERE sale_status = 1 AND price > 0),
 pairs AS (
-  SELECT t.item_id AS target_id, c.item_id, c.price, c.pc,
+  SELECT t.item_id AS target_id, t.price AS tp, c.item_id, c.price, c.pc,
          CASE WHEN c.category_l3 = t.category_l3 THEN CAST(1.0 AS DOUBLE) WHEN c.category_l2 = t.category_l2
               THEN CAST(0.7 AS DOUBLE) WHEN c.category_l1 = t.category_l1 THEN CAST(0.5 AS DOUBLE)
               ELSE CAST(0.0 AS DOUBLE) END AS cs,
@@ -213,7 +213,7 @@ scored AS (SELECT *, CAST(0.5 AS DOUBLE) * cs + CAST(0.3 AS DOUBLE) * ps + CAST(
 ranked AS (SELECT *, row_number() OVER (PARTITION BY target_id ORDER BY us DESC, item_id) AS rk FROM scored)
 SELECT target_id, CAST(rk AS INTEGER) AS rank, item_id, price,
        floor(us * 10000 + 0.5) / 10000 AS upsell_score, floor(cs * 10000 + 0.5) / 10000 AS category_score,
-       floor(ps * 10000 + 0.5) / 10000 AS price_score, floor(pops * 10000 + 0.5) / 10000 AS popularity_score,
+       floor(((price - tp) * 20000 + tp) / (tp * 2)) / 10000 AS price_score, floor(pops * 10000 + 0.5) / 10000 AS popularity_score,
        CAST(pc AS BIGINT) AS purchase_count
 FROM ranked WHERE rk <= 10
 """
