@@ -75,9 +75,14 @@ def forecast_mae(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_results_page(spark: SparkSession, folder: str, page: int = 3, page_size: int = 20,
-                          location: str | None = "1001") -> DataFrame:
-    """One page of predictions for a store, with totals."""
-    return fc.forecast_page(predictions(spark, folder), page, page_size, location)
+                          location: str | None = "1001", stored: str | None = None) -> DataFrame:
+    """One page of stored predictions for a store, with totals.
+
+    ``stored`` is the output folder of an earlier ``forecast_job``; all pages can be served from it without reading any
+    sales. Without it the forecast runs and is stored first.
+    """
+    found = read_table(spark, f"{stored.rstrip('/')}/predictions", (*fc.SERIES, "qty")) if stored else forecast_job(spark, folder)
+    return fc.forecast_page(found, page, page_size, location)
 
 
 def forecast_locations(spark: SparkSession, folder: str) -> DataFrame:

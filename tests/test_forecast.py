@@ -100,3 +100,10 @@ def test_pages_partition_the_ordered_predictions(spark, sf001):
                       for r in pred.where("location = '1002'").collect()), key=repr)
     assert [s[0] for s in seen] == list(range(1, len(ordered) + 1))
     assert [(s[2], s[1]) for s in seen] == [(o[2], o[3]) for o in ordered]
+
+
+def test_pages_are_served_from_stored_predictions(spark, sf0001, tmp_path):
+    stored = f.forecast_job(spark, sf0001, str(tmp_path))
+    rows = [tuple(r)[1:4] for p in (1, 2) for r in
+            f.forecast_results_page(spark, "/no/sales/here", p, 5, None, str(tmp_path)).orderBy("rank").collect()]
+    assert rows == [tuple(r) for r in stored.orderBy(*fc.page_order(stored)).limit(10).collect()]
