@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,45 +24,94 @@ from cartograph.llm.tables import corpus_table, stored
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
 CACHED_WORDS = 500_000  # words whose ids a worker keeps, about 100 MB
+ENCODED_CHARS = 1 << 19  # of texts encoded together; a longer text is encoded alone
+WORDS_TOGETHER = 500
+SPACE_MARK = "\u0120"  # how byte-level vocabularies write a space
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-_encoders: dict[str, Callable[[str], bytes]] = {}
+_encoders: dict[str, Encoder] = {}
 
 
-def _encoder(path: str) -> Callable[[str], bytes]:
-    """text -> token ids as little-endian 32-bit integers, for a byte-level BPE tokenizer file.
+class Encoder:
+    """texts -> token ids as little-endian 32-bit integers, for a byte-level BPE tokenizer file.
 
-    Such tokenizers never join bytes across a space that precedes a word, so texts are cut there and each
-    distinct piece is encoded once and remembered.
+    Such tokenizers never join bytes across a space that precedes a word, so texts are cut there and each distinct piece
+    is encoded once and remembered. When half of CACHED_WORDS are known, they become the older half, from which only
+    those met again are kept: frequent words stay, rare ones go.
     """
-    if path not in _encoders:
+
+    def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        known: dict[str, bytes] = {}
-
-        def encode(text: str) -> bytes:
-            if _DOUBLE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
-                pieces = _BEFORE_WORD.split(text)
-            else:
-                head, *rest = text.split(" ")
-                pieces = [head, *(" " + piece for piece in rest)]
-            found = list(map(known.get, pieces))
-            if None in found:
-                new = list(set(pieces).difference(known))
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(pieces))
-                for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[piece] = np.array(coded.ids, "<u4").tobytes()
-                found = map(known.__getitem__, pieces)
-            return b"".join(found)
-
-        _encoders[path] = encode
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_MARK)]] = True
+
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        if "\0" in text or _DOUBLE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
+            return _BEFORE_WORD.split(text)
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _learn(self, pieces: set[str]) -> None:
+        if self.known and len(self.known) + len(pieces) > CACHED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        missing = pieces.difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = missing - again
+        words = [piece for piece in new if piece[:1] == " "]
+        for low in range(0, len(words), WORDS_TOGETHER):
+            self._learn_words(words[low:low + WORDS_TOGETHER])
+        self._learn_each([piece for piece in new if piece[:1] != " "])
+
+    def _learn_each(self, pieces: list[str]) -> None:
+        if pieces:
+            coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            self.known.update(zip(pieces, [array("I", c.ids).tobytes() for c in coded]))
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words with their leading spaces in one go; the ids that open a word part them again."""
+        coded, = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        starts = np.flatnonzero(self.opens_word[ids])
+        if len(starts) != len(words):
+            self._learn_each(words)
+            return
+        data = ids.tobytes()
+        ends = [*(starts * 4).tolist(), len(data)]
+        self.known.update(zip(words, [data[a:b] for a, b in zip(ends, ends[1:])]))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        cut = [self._pieces(text) for text in texts]
+        self._learn(set().union(*cut))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+
+def _encoder(path: str) -> Encoder:
+    """The encoder of this worker for a tokenizer file."""
+    if path not in _encoders:
+        _encoders[path] = Encoder(path)
     return _encoders[path]
 
 
+def _text_groups(texts: list[str]) -> Iterator[list[str]]:
+    """Consecutive texts of ENCODED_CHARS together at most."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        if group and size + len(text) > ENCODED_CHARS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    yield group
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, separator_id: int = SEPARATOR_ID) -> DataFrame:
     """Token ids of each document with the separator at the end.
 
@@ -75,7 +125,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, separator_id: int = SEPARATOR
         for batch in batches:
             for low in range(0, batch.num_rows, 512):
                 rows = batch.slice(low, 512)
-                ids = [encoder(text or "") + closing for text in rows.column(1).to_pylist()]
+                texts = [text or "" for text in rows.column(1).to_pylist()]
+                ids = [coded + closing for group in _text_groups(texts) for coded in encoder(group)]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = before + np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
