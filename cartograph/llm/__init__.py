@@ -9,6 +9,9 @@
 - ``licenses``       license notices, small misspellings included
 - ``urls``           URL rules with a character-model verdict for the rest
 - ``shards``         reproducible shuffle into equal shards
+- ``spelling``       words one letter apart and the frequent form of each
+- ``webtext``        main text of web pages by a conditional random field
+- ``negatives``      hard negatives for training on embeddings
 - ``packing``        documents packed into fixed-length token sequences
 
 Operators take the documents as a DataFrame with ``doc_id`` and ``text`` (any further columns are ignored
