@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cartograph.llm import negatives, spelling, webtext
 
 
@@ -139,3 +140,19 @@ def test_hard_negatives_equal_comparing_all_rows(spark, monkeypatch):
     assert {tuple(r) for r in found} == _hard_negatives(rows)
     empty = negatives.scored_rows(spark.createDataFrame([], schema))
     assert negatives.hard_negatives(empty, F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    rng = random.Random(8)
+    words = {"en": ("the", "water", "thing", "with", "other"), "de": ("über", "wasser", "nicht", "schön", "und")}
+    texts = [(lang, " ".join(rng.choice(words[lang]) + rng.choice("aeiou") for _ in range(40))) for lang in words for _ in range(12)]
+    names = ["_key", "_own", "_id", "_hash", "_lang", "_n", "score", "lang_pred", "others", "a.b"]
+    rows = [(k, text, lang, *[f"{name}{k}" for name in names]) for k, (lang, text) in enumerate(texts)]
+    rows.append((99, *rows[3][1:]))  # a copy
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    spark.createDataFrame([("q", rows[5][1])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {"language": set(range(24)) | {99}, "near duplicates": set(range(24)), "benchmark": (set(range(24)) | {99}) - {5}}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert {tuple(r) for r in found.collect()} == {r for r in rows if r[0] in kept[name]}, name
