@@ -129,7 +129,7 @@ def _long_pairs(words: DataFrame) -> DataFrame:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """a, b: every ordered pair of different ``words`` that one inserted, deleted or replaced letter apart."""
+    """a, b: every ordered pair of ``words`` that differ by exactly one inserted, deleted or replaced letter."""
     size = F.length("word")
     pairs = _trie_pairs(words.where(size <= TRIE_LETTERS))
     long = words.where(size >= TRIE_LETTERS)
