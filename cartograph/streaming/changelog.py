@@ -4,6 +4,9 @@ Each batch writes only its changed keys to its own folder (``batch_id=N``, rewri
 replayed). Every ``compact_every`` batches the current table is written once more as a snapshot
 (``<table>__snapshot/version=N``); readers take the latest snapshot and only the batches after it, so
 reading stays proportional to the table, not to its history.
+
+A table is a log of latest values, or, with ``additive``, of changes that add up. Batches of an additive table are
+written without reading it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql.types import StructType
 COMPACT_EVERY = 20
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:
@@ -27,12 +30,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[int | None, DataFrame | None]:
-    snaps = _read(spark, f"{table}__snapshot")
+    snaps = read_or_none(spark, f"{table}__snapshot")
     if snaps is None:
         return None, None
     versions = snaps.select("version").distinct()
     if before is not None:
-        versions = versions.where(F.col("version") <= before)
+        versions = versions.where(F.col("version") < before)
     row = versions.agg(F.max("version").alias("v")).first()
     if row is None or row["v"] is None:
         return None, None
@@ -41,11 +44,14 @@ def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None)
 
 
 def current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
-            upto: int | None = None) -> DataFrame:
-    """Latest row per key: the newest snapshot plus every batch written after it."""
+            upto: int | None = None, additive: bool = False) -> DataFrame:
+    """Latest row, or sums of all rows, per key: the newest snapshot plus every batch written after it.
+
+    With ``upto``, the table as that batch left it. Its own snapshot isn't read, since a replay may be writing it.
+    """
     values = [c for c in schema.fieldNames() if c not in keys]
     version, snapshot = _latest_snapshot(spark, table, upto)
-    log = _read(spark, table)
+    log = read_or_none(spark, table)
     parts = []
     if snapshot is not None:
         parts.append(snapshot.select(*keys, *values, F.lit(version).cast("long").alias("batch_id")))
@@ -57,19 +63,21 @@ def current(spark: SparkSession, table: str, keys: Sequence[str], schema: Struct
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if additive:
+        return rows.groupBy(*keys).agg(*(F.sum(c).cast(schema[c].dataType).alias(c) for c in values))
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
 
 
 def write_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str] = (),
-                schema: StructType | None = None, compact_every: int = COMPACT_EVERY) -> None:
+                schema: StructType | None = None, compact_every: int = COMPACT_EVERY, additive: bool = False) -> None:
     """Write one micro-batch's changed rows; every ``compact_every`` batches also write a snapshot."""
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table))
     if schema is not None and keys and compact_every > 0 and (batch_id + 1) % compact_every == 0:
         spark = batch.sparkSession
-        snap = current(spark, table, keys, schema, upto=batch_id)
+        snap = current(spark, table, keys, schema, upto=batch_id, additive=additive)
         (snap.withColumn("version", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(f"{table}__snapshot"))

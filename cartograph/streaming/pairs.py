@@ -9,8 +9,8 @@ Stored state, all under one base folder:
 
 - ``basket_items``: (basket, item_id, m) change log partitioned by the receipt day and batch id; a
   batch reads only the days it touches (partition pruning) and earlier batch ids.
-- ``pairs/v=<batch id>``: the full pair table after that batch, and ``committed/`` markers naming the
-  versions that finished. A replayed batch rewrites its own version from the versions before it.
+- ``pairs``: changes of pair counts by batch id, which add up to the table. A batch writes only the pairs that it
+  changes and never reads the table; a replayed batch writes the same changes in place of its earlier ones.
 """
 
 from __future__ import annotations
@@ -19,88 +19,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cartograph.operators.baskets import BASKET, basket_key
+from cartograph.operators.baskets import BASKET, SLICE_ITEMS, basket_key
+from cartograph.streaming import changelog
 from cartograph.streaming.jobs import LINE_SCHEMA, _run, file_stream
 
 PAIR_SCHEMA = StructType([StructField("a", StringType()), StructField("b", StringType()),
                           StructField("cnt", LongType())])
+PAIR_KEYS = ("a", "b")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def stored_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """The pair table after all batches written so far."""
+    return changelog.current(spark, f"{base}/pairs", PAIR_KEYS, PAIR_SCHEMA, additive=True).where(F.col("cnt") > 0)
 
 
-def last_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    """Latest committed batch id (before ``before`` if given), or None."""
-    marks = _read_or_none(spark, f"{base}/committed")
-    if marks is None:
-        return None
-    if before is not None:
-        marks = marks.where(F.col("batch_id") < before)
-    row = marks.agg(F.max("batch_id").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def pair_changes(items: DataFrame) -> DataFrame:
+    """What a batch adds to the pair counts, from every item (m lines before, dm new ones) of the baskets it touches.
 
+    Only items with new lines are paired with the others of their basket, in slices of SLICE_ITEMS that many tasks
+    share. A pair of a new item and an unchanged one changes the opposite pair by as much, so that needs no pairing of
+    its own. A pair may have two rows, which add up.
+    """
+    baskets = items.groupBy(BASKET).agg(F.collect_list(F.struct("item_id", "m", "dm")).alias("items"))
+    baskets = baskets.withColumn("changed", F.filter("items", lambda x: x["dm"] > 0))
 
-def stored_pairs(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
-    """The pair table of the latest committed batch (before ``before`` if given)."""
-    version = last_version(spark, base, before)
-    if version is None:
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    return spark.read.parquet(f"{base}/pairs/v={version}")
+    def starts(column: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(1), F.size(column), F.lit(SLICE_ITEMS)))
 
+    slices = (baskets.select("*", starts("changed").alias("i")).select("*", starts("items").alias("j"))
+              .select(BASKET, "i", "j", F.slice("changed", F.col("i"), SLICE_ITEMS).alias("left"),
+                      F.slice("items", F.col("j"), SLICE_ITEMS).alias("right"))
+              .repartition(BASKET, "i", "j"))
+    joined = (slices.select("right", F.inline("left").alias("a", "ma", "da"))
+              .select("a", "ma", "da", F.inline("right").alias("b", "mb", "db")))
+    gain = ((F.col("ma") + F.col("da")) * (F.col("mb") + F.col("db")) - F.col("ma") * F.col("mb")
+            - F.when(F.col("a").eqNullSafe(F.col("b")), F.col("da")).otherwise(0))
+    sums = joined.groupBy("a", "b").agg(F.sum(gain).alias("gain"), F.sum(F.when(F.col("db") == 0, gain)).alias("back"))
+    both = F.array(F.struct("a", "b", F.col("gain").alias("cnt")),
+                   F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("back").alias("cnt")))
+    return sums.select(F.inline(both)).where(F.col("cnt") != 0)
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
+                compact_every: int = changelog.COMPACT_EVERY) -> None:
     """Fold one batch of sales lines into the stored basket items and pair table."""
-    day = F.coalesce(F.date_format("updated_date", "yyyy-MM-dd"), F.lit("none"))
-    # The batch's counts and merged multiplicities are each read by several writes below; they are kept
+    day = F.coalesce(F.date_format(f"{BASKET}.updated_date", "yyyy-MM-dd"), F.lit("none"))
+    # The batch's counts and merged multiplicities are each read by several steps below; they are kept
     # for the duration of this batch only (recomputed from the batch's files if an executor is lost).
-    delta = (batch.select(basket_key(), F.col("item_id").cast("string").alias("item_id"), day.alias("day"))
-             .groupBy(BASKET, "item_id", "day").agg(F.count(F.lit(1)).alias("dm"))).persist()
-    days = [r["day"] for r in delta.select("day").distinct().collect()]
-    store = _read_or_none(spark, f"{base}/basket_items")
-    key = F.struct(F.col(BASKET), F.col("item_id")).alias("_bi")
-    if store is None:
-        old = delta.limit(0).select(BASKET, "item_id", "day", F.lit(0).cast("long").alias("m"))
-    else:
-        store = store.withColumn("day", F.col("day").cast("string"))  # read as a date while no line without one came
-        recent = (store.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-                  .join(delta.select(BASKET).distinct(), BASKET, "left_semi"))
-        old = recent.groupBy(BASKET, "item_id", "day").agg(F.max_by("m", "batch_id").alias("m"))
-    merged = (old.select(key, "day", "m").join(delta.select(key, F.col("day").alias("_d"), "dm"), "_bi", "full")
-              .select(F.col("_bi." + BASKET).alias(BASKET), F.col("_bi.item_id").alias("item_id"),
-                      F.coalesce("day", "_d").alias("day"),
-                      F.coalesce("m", F.lit(0)).cast("long").alias("m_old"),
-                      F.coalesce("dm", F.lit(0)).cast("long").alias("dm")))
-    merged = merged.withColumn("m_new", F.col("m_old") + F.col("dm")).persist()
-    x = merged.select(BASKET, F.col("item_id").alias("a"), F.col("m_old").alias("ma"), F.col("m_new").alias("na"),
-                      F.col("dm").alias("da"))
-    y = merged.select(BASKET, F.col("item_id").alias("b"), F.col("m_old").alias("mb"), F.col("m_new").alias("nb"),
-                      F.col("dm").alias("db"))
-    same = F.col("a").eqNullSafe(F.col("b"))
-    change = (F.col("na") * F.col("nb") - F.col("ma") * F.col("mb")
-              - F.when(same, F.col("da")).otherwise(F.lit(0)))
-    pair_delta = (x.join(y.hint("merge"), BASKET).where((F.col("da") > 0) | (F.col("db") > 0))
-                  .groupBy(F.struct("a", "b").alias("_p")).agg(F.sum(change).alias("d")))
-    before = stored_pairs(spark, base, batch_id).select(F.struct("a", "b").alias("_p"), "cnt")
-    updated = (before.join(pair_delta, "_p", "full")
-               .select(F.col("_p.a").alias("a"), F.col("_p.b").alias("b"),
-                       (F.coalesce("cnt", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("cnt"))
-               .where(F.col("cnt") > 0))
-    (merged.where(F.col("dm") > 0).select(BASKET, "item_id", F.col("m_new").alias("m"), "day",
-                                          F.lit(batch_id).cast("long").alias("batch_id"))
+    new = (batch.select(basket_key(), F.col("item_id").cast("string").alias("item_id"))
+           .groupBy(BASKET, "item_id").agg(F.count(F.lit(1)).alias("dm"))).persist()
+    items = new.select(BASKET, "item_id", F.lit(0).cast("long").alias("m"), F.lit(-1).cast("long").alias("batch_id"), "dm")
+    store = changelog.read_or_none(spark, f"{base}/basket_items")
+    if store is not None:
+        days = [r["day"] for r in new.select(day.alias("day")).distinct().collect()]
+        # Days are read as dates while no line without one came.
+        known = (store.where(F.col("day").cast("string").isin(days) & (F.col("batch_id") < batch_id))
+                 .join(new.select(BASKET).distinct(), BASKET, "left_semi"))
+        items = items.unionByName(known.select(BASKET, "item_id", "m", "batch_id", F.lit(0).cast("long").alias("dm")))
+    merged = items.groupBy(BASKET, "item_id").agg(F.max_by("m", "batch_id").alias("m"), F.sum("dm").alias("dm")).persist()
+    (merged.where(F.col("dm") > 0)
+     .select(BASKET, "item_id", (F.col("m") + F.col("dm")).alias("m"), day.alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+     .hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(f"{base}/basket_items"))
-    updated.write.mode("overwrite").parquet(f"{base}/pairs/v={batch_id}")
-    (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("at"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{base}/committed"))
+    changelog.write_batch(pair_changes(merged), batch_id, f"{base}/pairs", PAIR_KEYS, PAIR_SCHEMA, compact_every,
+                          additive=True)
     merged.unpersist()
-    delta.unpersist()
+    new.unpersist()
 
 
 def incremental_pair_counts(spark: SparkSession, lines_folder: str, base: str,

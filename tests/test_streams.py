@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -80,3 +81,22 @@ def test_change_log_compaction_keeps_latest_rows(spark):
     got = {r.k: r.v for r in changelog.current(spark, table, ["k"], schema).collect()}
     assert got == expected
     assert os.path.isdir(table + "__snapshot/version=5")
+
+
+def test_replayed_batch_and_compaction_leave_pair_counts_right(spark):
+    """Baskets made up for the test: a null item, repeated lines and one basket spread over all batches."""
+    from cartograph.operators.baskets import basket_items, item_pairs
+    from cartograph.streaming.pairs import merge_batch, stored_pairs
+
+    schema = "customer_id long, item_id string, updated_date timestamp_ntz"
+    noon = dt.datetime(2031, 3, 4, 12)
+    batches = [[(1, "x", noon), (1, "x", noon), (2, "y", None)], [(1, "y", noon), (2, None, None), (3, "x", noon)],
+               [(1, "x", noon), (1, None, noon), (2, "y", None)], [(None, "x", None), (None, "z", None), (1, "z", noon)]]
+    base, seen = _base(), []
+    for batch_id, rows in enumerate(batches):
+        seen += rows
+        for _ in range(2):  # as after a stop between the writes and the stream's own progress record
+            merge_batch(spark, spark.createDataFrame(rows, schema), batch_id, base, compact_every=2)
+        expected = item_pairs(basket_items(spark.createDataFrame(seen, schema)))
+        assert rows_of(stored_pairs(spark, base)) == rows_of(expected)
+    assert os.path.isdir(f"{base}/pairs__snapshot/version=3")
