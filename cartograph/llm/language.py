@@ -131,8 +131,10 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Netw
     counts = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    chosen = labelled.join(counts, F.col("lang") == F.col("_lang")).where(draw < F.lit(float(sample_texts << 40)) / F.col("_n"))
-    rows = chosen.select(draw.alias("draw"), "lang", F.col("text").substr(place, F.lit(WINDOW)).alias("part")).toArrow()
+    parts = labelled.select(draw.alias("draw"), "lang", F.col("text").substr(place, F.lit(WINDOW)).alias("part"))
+    # One row for each language, as many as the network has outputs.
+    chosen = parts.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(F.col("draw") < F.lit(float(sample_texts << 40)) / F.col("_n"))
+    rows = chosen.select("draw", "lang", "part").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("lang", "ascending"), ("part", "ascending")])
     if not rows.num_rows:
         return None

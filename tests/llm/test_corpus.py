@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -225,6 +226,34 @@ def test_url_rules_and_model(spark):
     assert (by_id[103].verdict, by_id[104].verdict) == ("allow", "block")
 
 
+def test_url_model_matches_a_plain_count(spark):
+    """Ratios and scores against a recursion over plain counts; the addresses are made up for the test."""
+    rows = [("http://a.com/x", "allow", 2), ("http://b.com/\U0001F600y", "allow", 1), ("http://a.net/es/x", "block", 3), ("zz\nz", None, 1), ("", None, 1)]
+    table = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "id long, url string, verdict string, n long")
+    model = urls.character_model(table)
+    grams = {url: [(urls.START * urls.CONTEXT + url)[i:i + urls.CONTEXT + 1] for i in range(len(url))] for url, _, _ in rows}
+    kinds = len({g[-1] for found in grams.values() for g in found})
+
+    def share(gram, verdict):
+        if not gram:
+            return 1 / kinds
+        each = [(g, n) for url, v, n in rows if v == verdict for g in grams[url]]
+        ends = sum(n for g, n in each if g.endswith(gram))
+        contexts = sum(n for g, n in each if g[:-1].endswith(gram[:-1]))
+        return (ends + urls.SMOOTHING * share(gram[1:], verdict)) / (contexts + urls.SMOOTHING)
+
+    ratio = {g: math.log(share(g, "allow") / share(g, "block")) for found in grams.values() for g in found}
+    assert {r.gram: r.ratio for r in model.collect()} == pytest.approx(ratio)
+    expected = {k: sum(map(ratio.get, grams[r[0]])) / len(r[0]) for k, r in enumerate(rows) if r[0]}
+    assert {r.id: r.score for r in urls.url_scores(table, model).collect()} == pytest.approx(expected)
+
+
+def test_very_long_address(spark):
+    rows = [(1, "http://a.com/" + "ab?c" * 25_000), (2, "http://b.net/es/" + "x" * 100_000), (3, "ftp://" + "é/" * 50_000)]
+    found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert [found[k].verdict for k in (1, 2)] == ["allow", "block"] and found[3].score is not None
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
