@@ -9,6 +9,7 @@ from cartograph.operators import baskets as bk
 from cartograph.operators import catalog as cat
 from cartograph.operators.bundles import frequent_bundles
 from cartograph.operators.cleaning import clean_lines
+from cartograph.operators.reports import sales_report
 from cartograph.plans import inputs
 from cartograph.plans.storefront import CANONICAL_ITEMS_SQL
 from cartograph.session import work_dir
@@ -41,6 +42,12 @@ def product_bundles_job(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.schema("items array<string>, n_items int, n_baskets bigint").json(path)
 
 
+def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales by store and category level with all subtotals, from repaired lines."""
+    lines = clean_sales_lines_job(spark, folder).where("period = 'current' AND problem IS NULL")
+    return sales_report(lines, cat.canonical_items(inputs.catalog(spark, folder)))
+
+
 # Reference SQL (DuckDB dialect).
 
 CLEAN_SALES_LINES_SQL = """
@@ -69,3 +76,18 @@ SELECT [x.i, y.i, z.i] AS items, 3 AS n_items, count(*) AS n_baskets
 FROM sold x JOIN sold y ON x.c = y.c AND x.d = y.d AND x.i < y.i JOIN sold z ON x.c = z.c AND x.d = z.d AND y.i < z.i
 GROUP BY ALL HAVING count(*) >= 10 AND count(*) * 100000 >= (SELECT n FROM n)
 """
+
+SALES_REPORT_SQL = """
+WITH clean AS (""" + CLEAN_SALES_LINES_SQL + """),
+canon AS (""" + CANONICAL_ITEMS_SQL + """),
+l AS (SELECT coalesce(nullif(location, ''), 'unknown') AS location, customer_id, updated_date, coalesce(price, 0.0) AS price,
+             coalesce(nullif(trim(lower(nfc_normalize(category_l1))), ''), 'unknown') AS category_l1,
+             coalesce(nullif(trim(lower(nfc_normalize(category_l2))), ''), 'unknown') AS category_l2,
+             coalesce(nullif(trim(lower(nfc_normalize(category_l3))), ''), 'unknown') AS category_l3
+      FROM clean LEFT JOIN canon USING (item_id) WHERE period = 'current' AND problem IS NULL)
+SELECT location, CAST(3 - grouping(category_l1) - grouping(category_l2) - grouping(category_l3) AS INTEGER) AS depth,
+       category_l1, category_l2, category_l3, count(*) AS units, sum(price) AS revenue,
+       count(DISTINCT coalesce(CAST(customer_id AS VARCHAR), '') || '@' || updated_date) AS n_baskets,
+       count(DISTINCT customer_id) AS n_customers
+FROM l GROUP BY CUBE (location), ROLLUP (category_l1, category_l2, category_l3) HAVING count(*) > 0
+"""

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from compare import assert_same, duck_rows, rows_of
+from cartograph.functions import rank_score
 from cartograph.operators import changes, cleaning, customers as cu, evaluation as ev, forecast as fc
 from cartograph.operators.bundles import frequent_bundles
 from cartograph.operators.carts import abandoned_carts
@@ -27,6 +28,8 @@ def at(day: int, hour: int = 9) -> dt.datetime:
     (catalog.category_spellings, catalog.CATEGORY_SPELLINGS_SQL),
     (customers.customer_recommendations_job, customers.CUSTOMER_RECOMMENDATIONS_SQL),
     (customers.repurchase_reminders_job, customers.REPURCHASE_REMINDERS_SQL),
+    (customers.customer_segments_job, customers.CUSTOMER_SEGMENTS_SQL),
+    (sales.sales_report_job, sales.SALES_REPORT_SQL),
     (customers.fbt_panel_click_through, customers.PANEL_CLICK_THROUGH_SQL),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_jobs_equal_their_sql_on_odd_rows(spark, odd, job, sql):
@@ -145,3 +148,10 @@ def test_backtest_equals_a_loop_over_baskets(spark):
         named = [(set("a" if m == "popular" else lists.get((m, i), "")) - {i}, items) for i, items in cases]
         want[m] = (len(cases), sum(bool(n) for n, _ in named), sum(bool(n & set(items)) for n, items in named))
     assert found == want
+
+
+def test_rank_scores_equal_plain_counts(spark):
+    for values in ([], [3], [2, 2, 2], [1] * 50 + [7, 9], [k * k % 37 for k in range(200)]):
+        table = spark.createDataFrame([(v,) for v in values], "v int")
+        found = table.select("v", rank_score(table, "v").alias("score")).collect()
+        assert Counter(map(tuple, found)) == Counter((v, 1 + 5 * sum(o < v for o in values) // len(values)) for v in values)
