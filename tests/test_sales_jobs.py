@@ -29,6 +29,7 @@ def at(day: int, hour: int = 9) -> dt.datetime:
     (customers.customer_recommendations_job, customers.CUSTOMER_RECOMMENDATIONS_SQL),
     (customers.repurchase_reminders_job, customers.REPURCHASE_REMINDERS_SQL),
     (customers.customer_segments_job, customers.CUSTOMER_SEGMENTS_SQL),
+    (customers.next_stage_items_job, customers.NEXT_STAGE_ITEMS_SQL),
     (sales.sales_report_job, sales.SALES_REPORT_SQL),
     (customers.fbt_panel_click_through, customers.PANEL_CLICK_THROUGH_SQL),
 ], ids=lambda v: getattr(v, "__name__", ""))
@@ -155,3 +156,14 @@ def test_rank_scores_equal_plain_counts(spark):
         table = spark.createDataFrame([(v,) for v in values], "v int")
         found = table.select("v", rank_score(table, "v").alias("score")).collect()
         assert Counter(map(tuple, found)) == Counter((v, 1 + 5 * sum(o < v for o in values) // len(values)) for v in values)
+
+
+def test_next_items_with_histories_of_several_slices(spark, monkeypatch):
+    """Histories made up for the test; they are cut into slices of two items."""
+    monkeypatch.setattr(cu, "SLICE_ITEMS", 2)
+    starts = {"s1": 3, "s2": 7, "s3": 7, "s4": 12, "off": 13}
+    lines = spark.createDataFrame([(c, i, at(d + again), None) for c in range(12) for i, d in starts.items() for again in (0, 1)], LINES)
+    active = spark.createDataFrame([("s1",), ("s2",), ("s3",), ("s4",)], "item_id string")
+    found = {(r.a, r.rank): (r.b, r.n_after, r.n_before, r.mean_days) for r in cu.next_items([lines], active).collect()}
+    assert found == {("s1", 1): ("s2", 12, 0, 4), ("s1", 2): ("s3", 12, 0, 4), ("s1", 3): ("s4", 12, 0, 9),
+                     ("s2", 1): ("s4", 12, 0, 5), ("s3", 1): ("s4", 12, 0, 5)}
