@@ -137,8 +137,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     unknown = F.when(F.col("score") < F.lit(threshold).cast("double"), BLOCK).otherwise(ALLOW)
 
     rule = matching_rule(host, path, rules)
-    named = scored.select(F.col("url").alias("_url"), "score")
-    return pages.join(named, F.col("url") == F.col("_url"), "left").drop("_url").select(
+    key = max(pages.columns, key=len) + "_"  # a name that no column has
+    return pages.join(scored.select(F.col("url").alias(key), "score"), F.col("url") == F.col(key), "left").select(
         *pages.columns, host.alias("host"), path.alias("path"), rule["name"].alias("rule"),
         F.coalesce(rule["verdict"], unknown).alias("verdict"), "score")
 

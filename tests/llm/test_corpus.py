@@ -248,6 +248,12 @@ def test_url_model_matches_a_plain_count(spark):
     assert {r.id: r.score for r in urls.url_scores(table, model).collect()} == pytest.approx(expected)
 
 
+def test_pages_keep_columns_of_any_name(spark):
+    rows = [(1, "http://a.com/", 5, 6, 7, 8), (2, None, 5, 6, 7, 8)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, _url int, id int, gram int, held_out int")).collect()
+    assert sorted((tuple(r)[:6] for r in found), key=lambda r: r[0]) == rows
+
+
 def test_very_long_address(spark):
     rows = [(1, "http://a.com/" + "ab?c" * 25_000), (2, "http://b.net/es/" + "x" * 100_000), (3, "ftp://" + "é/" * 50_000)]
     found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
