@@ -18,17 +18,21 @@ CART_SCHEMA = StructType([StructField("cart_id", StringType()), StructField("seq
                           StructField("item_id", StringType()), StructField("action", StringType()),
                           StructField("customer_id", LongType()), StructField("event_ts", TimestampNTZType())])
 WEEK_ORIGIN = dt.date(2031, 3, 3)
+BATCH_BYTES = 1 << 30  # files that wait together are read in batches of this size
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                files_per_batch: int | None = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Tables of ``folder`` matching ``pattern``, single files or folders of part files, as a stream.
 
-    Files come oldest first, ``files_per_batch`` at a time.
+    Files come oldest first, BATCH_BYTES at a time, or ``files_per_batch``. A batch has a fixed cost (its progress
+    record, state and stored changes), so a backlog of many small files must not take a batch for each.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
@@ -42,7 +46,7 @@ def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update")
 
 
 def running_popularity(spark: SparkSession, lines_folder: str, base: str, pattern: str = "basket_lines*.parquet",
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Units sold per item, kept current while line files arrive; returns the current counts.
 
     The running count per item lives in the streaming state store; each micro-batch writes the items
@@ -58,25 +62,30 @@ def running_popularity(spark: SparkSession, lines_folder: str, base: str, patter
 
 
 def running_weekly_sales(spark: SparkSession, lines_folder: str, base: str, origin: dt.date = WEEK_ORIGIN,
-                         pattern: str = "basket_lines*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                         pattern: str = "basket_lines*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Units per (location, item_id, week) from a fixed week origin, kept current while files arrive.
 
-    Late lines still count: there is no watermark, the state holds one count per series and week.
+    Late lines still count. There are far more series and weeks than items, so their counts are not held in memory:
+    each batch stores what it adds to ``base/weekly``, and a replayed batch replaces what it stored before.
     """
     table = f"{base}/weekly"
-    weekly = (file_stream(spark, lines_folder, pattern, LINE_SCHEMA, files_per_batch)
-              .where(F.col("updated_date").isNotNull())
-              .groupBy("location", "item_id", week_of(F.to_date("updated_date"), F.lit(origin)).alias("week"))
-              .agg(F.count(F.lit(1)).alias("qty")))
+    sold = (file_stream(spark, lines_folder, pattern, LINE_SCHEMA, files_per_batch)
+            .where(F.col("updated_date").isNotNull())
+            .select("location", "item_id", week_of(F.to_date("updated_date"), F.lit(origin)).alias("week")))
     schema = StructType([StructField("location", StringType()), StructField("item_id", StringType()),
                          StructField("week", LongType()), StructField("qty", LongType())])
     keys = ["location", "item_id", "week"]
-    _run(weekly, lambda df, bid: changelog.write_batch(df, bid, table, keys, schema), f"{base}/checkpoint")
-    return changelog.current(spark, table, keys, schema)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("qty"))
+        changelog.write_batch(counts, batch_id, table, keys, schema, additive=True)
+
+    _run(sold, add, f"{base}/checkpoint", output_mode="append")
+    return changelog.current(spark, table, keys, schema, additive=True)
 
 
 def running_cart_lines(spark: SparkSession, events_folder: str, base: str, pattern: str = "cart_events*.parquet",
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Every cart's current lines while events arrive late, out of order and repeated.
 
     State per (cart, item): the last remove's seq and the set of add seqs. A repeated event adds the same

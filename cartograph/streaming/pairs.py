@@ -37,8 +37,8 @@ def pair_changes(items: DataFrame) -> DataFrame:
     """What a batch adds to the pair counts, from every item (m lines before, dm new ones) of the baskets it touches.
 
     Only items with new lines are paired with the others of their basket, in slices of SLICE_ITEMS that many tasks
-    share. A pair of a new item and an unchanged one changes the opposite pair by as much, so that needs no pairing of
-    its own. A pair may have two rows, which add up.
+    share. Both directions of a pair change by as much, so each pair is counted once and turned round at the end. A pair
+    may have two rows, which add up.
     """
     baskets = items.groupBy(BASKET).agg(F.collect_list(F.struct("item_id", "m", "dm")).alias("items"))
     baskets = baskets.withColumn("changed", F.filter("items", lambda x: x["dm"] > 0))
@@ -49,15 +49,17 @@ def pair_changes(items: DataFrame) -> DataFrame:
     slices = (baskets.select("*", starts("changed").alias("i")).select("*", starts("items").alias("j"))
               .select(BASKET, "i", "j", F.slice("changed", F.col("i"), SLICE_ITEMS).alias("left"),
                       F.slice("items", F.col("j"), SLICE_ITEMS).alias("right"))
-              .repartition(BASKET, "i", "j"))
+              .repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), BASKET, "i", "j"))
     joined = (slices.select("right", F.inline("left").alias("a", "ma", "da"))
               .select("a", "ma", "da", F.inline("right").alias("b", "mb", "db")))
+    same = F.col("a").eqNullSafe(F.col("b"))
+    once = joined.where(same | (F.col("db") == 0) | F.col("a").isNull() | (F.col("a") < F.col("b")))
     gain = ((F.col("ma") + F.col("da")) * (F.col("mb") + F.col("db")) - F.col("ma") * F.col("mb")
-            - F.when(F.col("a").eqNullSafe(F.col("b")), F.col("da")).otherwise(0))
-    sums = joined.groupBy("a", "b").agg(F.sum(gain).alias("gain"), F.sum(F.when(F.col("db") == 0, gain)).alias("back"))
-    both = F.array(F.struct("a", "b", F.col("gain").alias("cnt")),
-                   F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("back").alias("cnt")))
-    return sums.select(F.inline(both)).where(F.col("cnt") != 0)
+            - F.when(same, F.col("da")).otherwise(0))
+    sums = once.groupBy("a", "b").agg(F.sum(gain).alias("cnt")).where(F.col("cnt") != 0)
+    one = F.struct("a", "b", "cnt")
+    both = F.array(one, F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
+    return sums.select(F.inline(F.when(same, F.array(one)).otherwise(both)))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
@@ -89,7 +91,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
 
 
 def incremental_pair_counts(spark: SparkSession, lines_folder: str, base: str,
-                            pattern: str = "basket_lines*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                            pattern: str = "basket_lines*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Merge every arriving batch of line files into the stored pair table; return the current table."""
     stream = file_stream(spark, lines_folder, pattern, LINE_SCHEMA, files_per_batch)
     _run(stream, lambda df, bid: merge_batch(spark, df, bid, base), f"{base}/checkpoint", output_mode="append")

@@ -100,3 +100,17 @@ def test_replayed_batch_and_compaction_leave_pair_counts_right(spark):
         expected = item_pairs(basket_items(spark.createDataFrame(seen, schema)))
         assert rows_of(stored_pairs(spark, base)) == rows_of(expected)
     assert os.path.isdir(f"{base}/pairs__snapshot/version=3")
+
+
+def test_waiting_files_share_a_batch(spark, sf001):
+    """A backlog of small files is read in one batch, with the same result as a batch for each file."""
+    lines = _split(os.path.join(sf001, "basket_lines.parquet"), "basket_lines", 6)
+    events = _split(os.path.join(sf001, "cart_events.parquet"), "cart_events", 6, shuffle=True)
+    for run, folder, log, sql in ((jobs.running_popularity, lines, "counts", sf.POPULARITY_SQL),
+                                  (jobs.running_weekly_sales, lines, "weekly", f.WEEKLY_SALES_SQL),
+                                  (jobs.running_cart_lines, events, "lines", c.CART_LINES_SQL),
+                                  (incremental_pair_counts, lines, "pairs", sf.ITEM_PAIR_COUNTS_SQL)):
+        for files_per_batch, batches in ((None, 1), (3, 2)):
+            base = _base()
+            assert_same(run(spark, folder, base, files_per_batch=files_per_batch), sf001, sql)
+            assert spark.read.parquet(f"{base}/{log}").select("batch_id").distinct().count() == batches
