@@ -69,25 +69,41 @@ def item_support(items_long: DataFrame) -> DataFrame:
     return items_long.groupBy("item_id").agg(F.sum("m").cast("long").alias("t_a"))
 
 
-def item_pairs(items_long: DataFrame) -> DataFrame:
-    """Directed co-occurrence counts cnt(a, b) = Σ m(a)·m(b), and Σ m(a)·(m(a) − 1) for a = b.
+def entry_pairs(lists: DataFrame, key: str, slice_items: int) -> DataFrame:
+    """x and y: every two entries of each sorted list ``items``, x not after y, and every entry with itself.
 
-    The catalog bounds a basket's list of distinct items. It is cut into slices of SLICE_ITEMS, and every two
-    slices are paired in a row of their own, so many tasks share the pairs of one huge basket. Pair counts are
-    then summed with map-side partial aggregation.
+    A list is cut into slices of ``slice_items``, and every two slices are paired in a row of their own, so many tasks share
+    the pairs of one huge list. Pairs take far more room than lists, so the slices are dealt to a fixed number of tasks
+    and not to as few as their own size asks for.
     """
-    items = items_long.groupBy(BASKET).agg(F.collect_list(F.struct("item_id", "m")).alias("items"))
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(SLICE_ITEMS))
-    slices = (items.select(BASKET, "items", F.explode(starts).alias("i")).select("*", F.explode(starts).alias("j"))
-              .select(BASKET, "i", "j", F.slice("items", F.col("i"), SLICE_ITEMS).alias("left"),
-                      F.slice("items", F.col("j"), SLICE_ITEMS).alias("right"))
-              .repartition(BASKET, "i", "j"))
-    joined = (slices.select("right", F.inline("left").alias("a", "m_a"))
-              .select("a", "m_a", F.inline("right").alias("b", "m_b")))
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def starts(first: F.Column) -> F.Column:
+        return F.explode(F.sequence(first, F.size("items"), F.lit(slice_items)))
+
+    slices = (lists.select(key, "items", starts(F.lit(1)).alias("i")).select("*", starts(F.col("i")).alias("j"))
+              .select(key, "i", "j", F.slice("items", F.col("i"), slice_items).alias("left"),
+                      F.slice("items", F.col("j"), slice_items).alias("right"))
+              .repartition(tasks, key, "i", "j"))
+    later = F.when(F.col("i") == F.col("j"), F.slice("right", F.col("at") + 1, slice_items)).otherwise(F.col("right"))
+    return slices.select("i", "j", "right", F.posexplode("left").alias("at", "x")).select("x", F.explode(later).alias("y"))
+
+
+def item_pairs(items_long: DataFrame, min_cnt: int = 1) -> DataFrame:
+    """Directed co-occurrence counts cnt(a, b) = Σ m(a)·m(b), and Σ m(a)·(m(a) − 1) for a = b, of at least ``min_cnt``.
+
+    Both directions have the same count, so each pair is counted once, with map-side partial aggregation, and turned
+    round at the end.
+    """
+    items = items_long.groupBy(BASKET).agg(F.sort_array(F.collect_list(F.struct("item_id", "m"))).alias("items"))
+    joined = entry_pairs(items, BASKET, SLICE_ITEMS).select(F.col("x.item_id").alias("a"), F.col("y.item_id").alias("b"),
+                                               F.col("x.m").alias("m_a"), F.col("y.m").alias("m_b"))
     same = F.col("a").eqNullSafe(F.col("b"))
-    cnt = F.when(same, F.col("m_a") * (F.col("m_a") - 1)).otherwise(F.col("m_a") * F.col("m_b"))
+    cnt = F.col("m_a") * (F.col("m_b") - F.when(same, 1).otherwise(0))
     pairs = joined.select("a", "b", cnt.alias("cnt")).groupBy("a", "b").agg(F.sum("cnt").cast("long").alias("cnt"))
-    return pairs.where(F.col("cnt") > 0)
+    one = F.struct("a", "b", "cnt")
+    both = F.array(one, F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
+    return pairs.where(F.col("cnt") >= min_cnt).select(F.inline(F.when(same, F.array(one)).otherwise(both)))
 
 
 def active_items(canonical: DataFrame) -> DataFrame:
@@ -105,7 +121,7 @@ def fbt_rules(tx: DataFrame, canonical: DataFrame, min_cnt: int = 10, k: int = 1
     """
     longf = basket_items(tx, distinct_items)
     support = item_support(longf).select(F.col("item_id").alias("_a"), "t_a")
-    pairs = item_pairs(longf).where(F.col("cnt") >= min_cnt)
+    pairs = item_pairs(longf, max(min_cnt, 1))
     active = active_items(canonical).withColumnRenamed("item_id", "b")
     candidates = pairs.join(active, "b", "left_semi")
     ranked = top_k(candidates, ["a"], [F.col("cnt").desc(), F.col("b").asc()], k, "_rank")

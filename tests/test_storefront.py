@@ -112,3 +112,10 @@ def test_nightly_refresh_writes_every_artifact(spark, sf0001):
     assert got["fbt_rules"][1] == sf.rules(spark, sf0001).count()
     assert got["category_graph"][1] == g.lift_graph(spark, sf0001).count()
     assert got["forecast"][1] == f.predictions(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("slice_items", [2, 3, 100])
+def test_each_pair_of_entries_is_made_once(spark, slice_items):
+    lists = spark.createDataFrame([(1, [1, 2, 3, 4, 5, 6, 7]), (2, [8])], "k int, items array<int>")
+    found = sorted(map(tuple, bk.entry_pairs(lists, "k", slice_items).collect()))
+    assert found == [(x, y) for x in range(1, 8) for y in range(x, 8)] + [(8, 8)]
