@@ -167,3 +167,16 @@ def test_next_items_with_histories_of_several_slices(spark, monkeypatch):
     found = {(r.a, r.rank): (r.b, r.n_after, r.n_before, r.mean_days) for r in cu.next_items([lines], active).collect()}
     assert found == {("s1", 1): ("s2", 12, 0, 4), ("s1", 2): ("s3", 12, 0, 4), ("s1", 3): ("s4", 12, 0, 9),
                      ("s2", 1): ("s4", 12, 0, 5), ("s3", 1): ("s4", 12, 0, 5)}
+
+
+def test_purchases_reach_their_customer_as_one_row_each(spark, capsys):
+    """Offers are unfolded after the shuffle by customer; of two rules to one item the surer one is the reason."""
+    periods = [spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "x"), (cu.WALK_IN, "a")], "customer_id long, item_id string")]
+    rules = spark.createDataFrame([("a", "b", 20, 0.9), ("a", "c", 10, 0.5), ("b", "c", 10, 0.7), ("b", "d", 30, 0.7), ("c", "c", 12, 0.4),
+                                   ("c", "a", 11, 0.4), (None, "d", 50, 1.0)], "a string, b string, cnt long, conf double")
+    found = cu.customer_recommendations(periods, rules)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "d", "b", 0.7), (1, 2, "c", "b", 0.7), (2, 1, "a", "c", 0.4)]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Generate inline" in plan.split("Exchange hashpartitioning(customer_id")[0]
