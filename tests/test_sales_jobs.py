@@ -11,7 +11,7 @@ import pytest
 from compare import assert_same, duck_rows, rows_of
 from cartograph.functions import rank_score
 from cartograph.operators import changes, cleaning, customers as cu, evaluation as ev, forecast as fc
-from cartograph.operators.bundles import frequent_bundles
+from cartograph.operators.bundles import frequent_bundles, linked_items
 from cartograph.operators.carts import abandoned_carts
 from cartograph.plans import catalog, customers, forecast, sales
 
@@ -180,3 +180,9 @@ def test_purchases_reach_their_customer_as_one_row_each(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert "Generate inline" in plan.split("Exchange hashpartitioning(customer_id")[0]
+
+
+def test_items_without_common_pairs_leave_their_baskets(spark):
+    held = [(k, i) for k, items in enumerate(["abcx", "abcy", "abz", "xyz"]) for i in items]
+    found = linked_items(spark.createDataFrame(held, "basket int, item_id string"), 2, 2)
+    assert sorted(map(tuple, found.collect())) == [(k, i) for k in (0, 1) for i in "abc"]
