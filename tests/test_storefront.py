@@ -119,3 +119,14 @@ def test_each_pair_of_entries_is_made_once(spark, slice_items):
     lists = spark.createDataFrame([(1, [1, 2, 3, 4, 5, 6, 7]), (2, [8])], "k int, items array<int>")
     found = sorted(map(tuple, bk.entry_pairs(lists, "k", slice_items).collect()))
     assert found == [(x, y) for x in range(1, 8) for y in range(x, 8)] + [(8, 8)]
+
+
+def test_rules_do_not_pair_baskets_again_for_each_reader(spark, sf001):
+    assert not [f for f in sf.rules(spark, sf001).inputFiles() if "basket_lines" in f]
+
+
+def test_baskets_and_reminders_shuffle_lines_once(spark, sf001):
+    from cartograph.plans import customers
+
+    for table in (sf.baskets(spark, sf001), customers.repurchase_reminders_job(spark, sf001)):
+        assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
