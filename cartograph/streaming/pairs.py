@@ -10,7 +10,8 @@ Stored state, all under one base folder:
 - ``basket_items``: (basket, item_id, m) change log partitioned by the receipt day and batch id; a
   batch reads only the days it touches (partition pruning) and earlier batch ids.
 - ``pairs``: changes of pair counts by batch id, which add up to the table. A batch writes only the pairs that it
-  changes and never reads the table; a replayed batch writes the same changes in place of its earlier ones.
+  changes, each in one direction, and never reads the table; a replayed batch writes the same changes in place of its
+  earlier ones. Readers get both directions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cartograph.operators.baskets import BASKET, SLICE_ITEMS, basket_key
+from cartograph.operators.baskets import (BASKET, BASKET_COLUMNS, SLICE_ITEMS, basket_key, basket_lists, both_directions,
+                                          entry_pairs, item_counts)
 from cartograph.streaming import changelog
 from cartograph.streaming.jobs import LINE_SCHEMA, _run, file_stream
 
@@ -30,57 +32,49 @@ PAIR_KEYS = ("a", "b")
 
 def stored_pairs(spark: SparkSession, base: str) -> DataFrame:
     """The pair table after all batches written so far."""
-    return changelog.current(spark, f"{base}/pairs", PAIR_KEYS, PAIR_SCHEMA, additive=True).where(F.col("cnt") > 0)
+    counts = changelog.current(spark, f"{base}/pairs", PAIR_KEYS, PAIR_SCHEMA, additive=True)
+    return both_directions(counts.where(F.col("cnt") > 0))
 
 
 def pair_changes(items: DataFrame) -> DataFrame:
     """What a batch adds to the pair counts, from every item (m lines before, dm new ones) of the baskets it touches.
 
-    Only items with new lines are paired with the others of their basket, in slices of SLICE_ITEMS that many tasks
-    share. Both directions of a pair change by as much, so each pair is counted once and turned round at the end. A pair
-    may have two rows, which add up.
+    Items with new lines come first in a basket's list and are paired with all after them, so items without are not
+    paired with each other. A pair is one row, the smaller id (or null) as ``a``.
     """
-    baskets = items.groupBy(BASKET).agg(F.collect_list(F.struct("item_id", "m", "dm")).alias("items"))
-    baskets = baskets.withColumn("changed", F.filter("items", lambda x: x["dm"] > 0))
-
-    def starts(column: str) -> F.Column:
-        return F.explode(F.sequence(F.lit(1), F.size(column), F.lit(SLICE_ITEMS)))
-
-    slices = (baskets.select("*", starts("changed").alias("i")).select("*", starts("items").alias("j"))
-              .select(BASKET, "i", "j", F.slice("changed", F.col("i"), SLICE_ITEMS).alias("left"),
-                      F.slice("items", F.col("j"), SLICE_ITEMS).alias("right"))
-              .repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), BASKET, "i", "j"))
-    joined = (slices.select("right", F.inline("left").alias("a", "ma", "da"))
-              .select("a", "ma", "da", F.inline("right").alias("b", "mb", "db")))
-    same = F.col("a").eqNullSafe(F.col("b"))
-    once = joined.where(same | (F.col("db") == 0) | F.col("a").isNull() | (F.col("a") < F.col("b")))
-    gain = ((F.col("ma") + F.col("da")) * (F.col("mb") + F.col("db")) - F.col("ma") * F.col("mb")
-            - F.when(same, F.col("da")).otherwise(0))
-    sums = once.groupBy("a", "b").agg(F.sum(gain).alias("cnt")).where(F.col("cnt") != 0)
-    one = F.struct("a", "b", "cnt")
-    both = F.array(one, F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
-    return sums.select(F.inline(F.when(same, F.array(one)).otherwise(both)))
+    lists = basket_lists(items, F.struct((F.col("dm") == 0).alias("old"), "item_id", "m", "dm"),
+                         F.count_if(F.col("dm") > 0).alias("changed"))
+    x, y = F.col("x.item_id"), F.col("y.item_id")
+    turned = y.isNull() | (x > y)
+    now = (F.col("x.m") + F.col("x.dm")) * (F.col("y.m") + F.col("y.dm"))
+    gain = now - F.col("x.m") * F.col("y.m") - F.when(x.eqNullSafe(y), F.col("x.dm")).otherwise(0)
+    pairs = entry_pairs(lists, BASKET, SLICE_ITEMS, "changed").select(
+        F.when(turned, y).otherwise(x).alias("a"), F.when(turned, x).otherwise(y).alias("b"), gain.alias("cnt"))
+    return pairs.groupBy("a", "b").agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
                 compact_every: int = changelog.COMPACT_EVERY) -> None:
     """Fold one batch of sales lines into the stored basket items and pair table."""
-    day = F.coalesce(F.date_format(f"{BASKET}.updated_date", "yyyy-MM-dd"), F.lit("none"))
+    day = F.coalesce(F.date_format("updated_date", "yyyy-MM-dd"), F.lit("none"))
     # The batch's counts and merged multiplicities are each read by several steps below; they are kept
     # for the duration of this batch only (recomputed from the batch's files if an executor is lost).
-    new = (batch.select(basket_key(), F.col("item_id").cast("string").alias("item_id"))
-           .groupBy(BASKET, "item_id").agg(F.count(F.lit(1)).alias("dm"))).persist()
-    items = new.select(BASKET, "item_id", F.lit(0).cast("long").alias("m"), F.lit(-1).cast("long").alias("batch_id"), "dm")
+    new = item_counts(batch).withColumnRenamed("m", "dm").persist()
+    none = F.lit(0).cast("long")
     store = changelog.read_or_none(spark, f"{base}/basket_items")
-    if store is not None:
+    if store is None:
+        merged = new.withColumn("m", none)
+    else:
         days = [r["day"] for r in new.select(day.alias("day")).distinct().collect()]
         # Days are read as dates while no line without one came.
         known = (store.where(F.col("day").cast("string").isin(days) & (F.col("batch_id") < batch_id))
-                 .join(new.select(BASKET).distinct(), BASKET, "left_semi"))
-        items = items.unionByName(known.select(BASKET, "item_id", "m", "batch_id", F.lit(0).cast("long").alias("dm")))
-    merged = items.groupBy(BASKET, "item_id").agg(F.max_by("m", "batch_id").alias("m"), F.sum("dm").alias("dm")).persist()
+                 .join(new.select(basket_key()).distinct(), BASKET, "left_semi"))
+        items = new.select(*BASKET_COLUMNS, "item_id", none.alias("m"), F.lit(-1).cast("long").alias("batch_id"), "dm")
+        items = items.unionByName(known.select(f"{BASKET}.*", "item_id", "m", "batch_id", none.alias("dm")))
+        merged = items.repartition(*BASKET_COLUMNS).groupBy(*BASKET_COLUMNS, "item_id").agg(
+            F.max_by("m", "batch_id").alias("m"), F.sum("dm").alias("dm")).persist()
     (merged.where(F.col("dm") > 0)
-     .select(BASKET, "item_id", (F.col("m") + F.col("dm")).alias("m"), day.alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+     .select(basket_key(), "item_id", (F.col("m") + F.col("dm")).alias("m"), day.alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
      .hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(f"{base}/basket_items"))

@@ -114,3 +114,16 @@ def test_waiting_files_share_a_batch(spark, sf001):
             base = _base()
             assert_same(run(spark, folder, base, files_per_batch=files_per_batch), sf001, sql)
             assert spark.read.parquet(f"{base}/{log}").select("batch_id").distinct().count() == batches
+
+
+def test_pair_log_has_each_pair_once(spark):
+    """Baskets made up for the test: a late item whose id comes first, and a null item."""
+    from cartograph.streaming.pairs import merge_batch, stored_pairs
+
+    schema = "customer_id long, item_id string, updated_date timestamp_ntz"
+    noon, base = dt.datetime(2031, 3, 4, 12), _base()
+    for batch_id, rows in enumerate([[(1, "m", noon), (1, "z", noon)], [(1, "b", noon), (1, None, noon)]]):
+        merge_batch(spark, spark.createDataFrame(rows, schema), batch_id, base)
+    log = [(r.a, r.b) for r in spark.read.parquet(f"{base}/pairs").collect()]
+    assert sorted(log, key=str) == sorted([("m", "z"), ("b", "m"), ("b", "z"), (None, "b"), (None, "m"), (None, "z")], key=str)
+    assert stored_pairs(spark, base).count() == 12
