@@ -8,9 +8,9 @@ moves between tasks, and only the last sequence needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,24 +20,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartograph.llm.tables import corpus_table, stored
+from cartograph.llm.textscan import TextSlice, span_hashes, text_slices
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
-CACHED_WORDS = 500_000  # words whose ids a worker keeps, about 100 MB
-ENCODED_CHARS = 1 << 19  # of texts encoded together; a longer text is encoded alone
+KNOWN_PIECES = 2_000_000  # whose ids a worker keeps, about 80 MB
+ENCODED_BYTES = 2 << 20  # of texts encoded together; a longer text is encoded alone
 WORDS_TOGETHER = 500
 SPACE_MARK = "\u0120"  # how byte-level vocabularies write a space
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_BEFORE_WORD = re.compile(r"(?= \S)")
+_CODES = np.arange(128)
+_LETTER = np.isin(np.arange(256), [c for c in _CODES if chr(c).isalnum()])
+_CLOSER = (np.arange(256) < 128) & ~_LETTER
+_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+_WIDE_SPACES = [int.from_bytes(chr(c).encode().ljust(3, b"\0")) for c in range(128, 0x3001) if chr(c).isspace()]
 _encoders: dict[str, Encoder] = {}
 
 
+def _spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places begin, begin + 1, ... of each run of ``counts``, one run after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(begins - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Encoder:
-    """texts -> token ids as little-endian 32-bit integers, for a byte-level BPE tokenizer file.
+    """Texts -> token ids, for a byte-level BPE tokenizer file.
 
-    Such tokenizers never join bytes across a space that precedes a word, so texts are cut there and each distinct piece
-    is encoded once and remembered. When half of CACHED_WORDS are known, they become the older half, from which only
-    those met again are kept: frequent words stay, rare ones go.
+    Such tokenizers never join bytes across a space that precedes a word, and most part words from punctuation. Texts are
+    cut there, and each distinct piece is encoded once and remembered: ``keys`` are sorted hashes of pieces, whose ids are
+    ``pool[begins:begins + counts]``. When KNOWN_PIECES are known, only those met again are kept.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,51 +55,102 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        cutter = json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}
+        self.parts_punctuation = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
+        added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_MARK)]] = True
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if "\0" in text or _DOUBLE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
-            return _BEFORE_WORD.split(text)
-        return text.replace(" ", "\0 ").split("\0")
-
-    def _learn(self, pieces: set[str]) -> None:
-        if self.known and len(self.known) + len(pieces) > CACHED_WORDS // 2:
-            self.known, self.older = {}, self.known
-        missing = pieces.difference(self.known)
-        again = missing.intersection(self.older)
-        self.known.update((piece, self.older[piece]) for piece in again)
-        new = missing - again
-        words = [piece for piece in new if piece[:1] == " "]
-        for low in range(0, len(words), WORDS_TOGETHER):
-            self._learn_words(words[low:low + WORDS_TOGETHER])
-        self._learn_each([piece for piece in new if piece[:1] != " "])
-
-    def _learn_each(self, pieces: list[str]) -> None:
-        if pieces:
-            coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            self.known.update(zip(pieces, [array("I", c.ids).tobytes() for c in coded]))
-
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words with their leading spaces in one go; the ids that open a word part them again."""
-        coded, = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4")
+        self.keys, self.begins = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.counts, self.again = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.pool = np.zeros(0, "<u4")
+
+    def _starts(self, part: TextSlice, raw: bytes) -> np.ndarray:
+        """Where the pieces of all texts begin: before a space with a word behind it, and where a word has ended."""
+        data, edges = part.data, part.offsets[:-1][np.diff(part.offsets) > 0]
+        cut = np.zeros(len(data), bool)
+        ahead = np.concatenate([data, np.full(3, 0x20, np.uint8)])
+        spaces = np.flatnonzero(data == 0x20)
+        after = ahead[spaces + 1]
+        cut[spaces[_VISIBLE[after]]] = True
+        wide = spaces[after >= 0x80]
+        two = ahead[wide + 1].astype(np.int64) << 16 | ahead[wide + 2].astype(np.int64) << 8
+        three = two | np.concatenate([ahead, [0x20]])[wide + 3]
+        cut[wide[~np.isin(np.where(two < 0xE00000, two, three), _WIDE_SPACES)]] = True
+        cut[edges - 1] = False  # what follows is another text
+        if self.parts_punctuation:
+            closers = np.flatnonzero(_CLOSER[data])
+            last, before, first = data[closers - 1], data[closers - 2], data[closers - 3]
+            latin = (before == 0xC3) & (last != 0x97) & (last != 0xB7) | (before == 0xC4) | (before == 0xC5)
+            latin |= (first == 0xE1) & ((before == 0xBA) | (before == 0xBB))
+            cut[closers[_LETTER[last] | latin & (last >= 0x80)]] = True
+            lines = np.flatnonzero(data[1:-1] == 0x0A) + 1
+            cut[lines[_VISIBLE[data[lines - 1]] & _LETTER[data[lines + 1]]] + 1] = True
+        for token in self.added.finditer(raw) if self.added else ():
+            cut[token.start():token.end() + 1] = False
+        cut[edges] = True
+        return np.flatnonzero(cut)
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all pieces, and how many each has."""
+        coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        ids = [c.ids for c in coded]
+        return np.array([i for x in ids for i in x], "<u4"), [len(x) for x in ids]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The same for words with their leading spaces, in one go; the ids that open a word part them again."""
+        ids, _ = self._encode(["".join(words)])
         starts = np.flatnonzero(self.opens_word[ids])
-        if len(starts) != len(words):
-            self._learn_each(words)
-            return
-        data = ids.tobytes()
-        ends = [*(starts * 4).tolist(), len(data)]
-        self.known.update(zip(words, [data[a:b] for a, b in zip(ends, ends[1:])]))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [self._pieces(text) for text in texts]
-        self._learn(set().union(*cut))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        return (ids, np.diff(starts, append=len(ids)).tolist()) if len(starts) == len(words) else self._encode(words)
+
+    def _learn(self, keys: np.ndarray, places: np.ndarray, pieces: list[str]) -> None:
+        """Remember new pieces; ``places`` are those of their keys among the known ones."""
+        is_word = np.array([piece[0] == " " and piece[1:].split() == [piece[1:]] for piece in pieces], bool)
+        order = np.concatenate([np.flatnonzero(is_word), np.flatnonzero(~is_word)])
+        n_words, found, counts = int(is_word.sum()), [self.pool], []
+        for first, stop, encode in ((0, n_words, self._encode_words), (n_words, len(order), self._encode)):
+            for low in range(first, stop, WORDS_TOGETHER):
+                ids, n = encode([pieces[i] for i in order[low:min(low + WORDS_TOGETHER, stop)]])
+                found.append(ids)
+                counts += n
+        n = np.zeros(len(pieces), np.int64)
+        n[order] = counts
+        begins = np.zeros(len(pieces), np.int64)
+        begins[order] = len(self.pool) + np.cumsum(counts) - counts
+        self.pool = np.concatenate(found)
+        self.keys, self.begins = np.insert(self.keys, places, keys), np.insert(self.begins, places, begins)
+        self.counts, self.again = np.insert(self.counts, places, n), np.insert(self.again, places, False)
+
+    def _forget(self) -> None:
+        """Keep the pieces met again, or none if those are too many."""
+        kept = self.again & (2 * np.count_nonzero(self.again) < KNOWN_PIECES)
+        self.pool = self.pool[_spread(self.begins[kept], self.counts[kept])]
+        self.keys, self.counts = self.keys[kept], self.counts[kept]
+        self.begins, self.again = np.cumsum(self.counts) - self.counts, np.zeros(len(self.keys), bool)
+
+    def __call__(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each text has."""
+        if not len(part.data):
+            return self.pool[:0], np.zeros(len(part.offsets) - 1, np.int64)
+        raw = part.data.tobytes()
+        starts = self._starts(part, raw)
+        ends = np.append(starts[1:], len(raw))
+        keys, first, which = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.keys) + len(keys) > KNOWN_PIECES:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        self.again[at[~new]] = True
+        if new.any():
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            self._learn(keys[new], at[new], [raw[a:b].decode() for a, b in spans])
+            at += np.cumsum(new) - new
+        counts = self.counts[at][which]
+        before = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, part.offsets)]
+        return self.pool[_spread(self.begins[at][which], counts)], np.diff(before)
 
 
 def _encoder(path: str) -> Encoder:
@@ -99,44 +160,31 @@ def _encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
-def _text_groups(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of ENCODED_CHARS together at most."""
-    group: list[str] = []
-    size = 0
-    for text in texts:
-        if group and size + len(text) > ENCODED_CHARS:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    yield group
-
-
 def tokenize(docs: DataFrame, tokenizer_path: str, separator_id: int = SEPARATOR_ID) -> DataFrame:
     """Token ids of each document with the separator at the end.
 
     Returns doc_id, ids (binary, little-endian 32-bit), n_tokens, and the place of the row: ``part`` (the
     task) and ``before`` (ids before it in the task). A null or empty text has the separator alone.
     """
-    closing = int(separator_id).to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                rows = batch.slice(low, 512)
-                texts = [text or "" for text in rows.column(1).to_pylist()]
-                ids = [coded + closing for group in _text_groups(texts) for coded in encoder(group)]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = before + np.cumsum(counts)
+            for texts in text_slices(batch.column(1), ENCODED_BYTES):
+                ids, counts = encoder(texts)
+                ids = np.insert(ids, np.cumsum(counts), separator_id)
+                counts += 1
+                ends = np.cumsum(counts)
+                offsets = np.concatenate([[0], ends * 4]).astype(np.int32)
+                rows = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(ids, pa.binary()), pa.array(counts),
-                     pa.array(np.full(len(ids), part, np.int32)), pa.array(ends - counts)],
+                    [batch.column(0).slice(texts.low, len(counts)), rows, pa.array(counts),
+                     pa.array(np.full(len(counts), part, np.int32)), pa.array(before + ends - counts)],
                     ["doc_id", "ids", "n_tokens", "part", "before"])
-                before = int(ends[-1])
+                before += int(ends[-1])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select("doc_id", F.coalesce("text", F.lit(""))).mapInArrow(
         encode, f"doc_id {id_type}, ids binary, n_tokens bigint, part int, before bigint")
 
 

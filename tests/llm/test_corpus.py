@@ -59,6 +59,35 @@ def test_packing_is_an_exact_round_trip(docs, rows):
     assert found == Counter((r[0], b"".join(i.to_bytes(4, "little") for i in [*encode(r[1] or "", add_special_tokens=False).ids, 0])) for r in rows)
 
 
+def test_token_ids_of_mixed_texts(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encoder, rng = Tokenizer.from_file(path), packing.Encoder(path), random.Random(5)
+    monkeypatch.setattr(packing, "KNOWN_PIECES", 3000)  # so that pieces are forgotten on the way
+    # Made up for the test: letters, marks, spaces and special tokens in any order.
+    parts = ["a", "B", "é", "×", "ạ", "ж", "日", "9", "²", "\u0301", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\u3000", "“", "—", ".", ",",
+             "'s", "'", "_", "\x85", "\x1c", "\r\n", "<|endoftext|>", "|>", " word", " x"]
+    for _ in range(10):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(500)]
+        part, = packing.text_slices(pa.array(texts))
+        ids, counts = encoder(part)
+        expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+        assert (ids.tolist(), counts.tolist()) == ([i for x in expected for i in x], [len(x) for x in expected])
+    assert len(encoder.keys) <= 3000
+
+
+def test_punctuation_reuses_the_ids_of_its_word():
+    import pyarrow as pa
+
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in (" word, word. word", " word. word, word"):
+        part, = packing.text_slices(pa.array([text]))
+        encoder(part)
+    assert len(encoder.keys) == 3
+
+
 def test_contaminated_words(spark, docs, rows):
     long = rows[6][1].split()
     items = [("a", " ".join(long[3:18]).upper()), ("b", "two, words"), ("c", None), ("d", "not in any text"), (None, "one")]
