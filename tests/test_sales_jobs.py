@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from itertools import combinations
 from collections import Counter
 
@@ -13,6 +14,7 @@ from cartograph.functions import rank_score
 from cartograph.operators import changes, cleaning, customers as cu, evaluation as ev, forecast as fc
 from cartograph.operators.bundles import frequent_bundles, linked_items
 from cartograph.operators.carts import abandoned_carts
+from cartograph.operators.reports import sales_report
 from cartograph.plans import catalog, customers, forecast, sales
 
 LINES = "customer_id bigint, item_id string, updated_date timestamp_ntz, location string"
@@ -186,3 +188,24 @@ def test_items_without_common_pairs_leave_their_baskets(spark):
     held = [(k, i) for k, items in enumerate(["abcx", "abcy", "abz", "xyz"]) for i in items]
     found = linked_items(spark.createDataFrame(held, "basket int, item_id string"), 2, 2)
     assert sorted(map(tuple, found.collect())) == [(k, i) for k in (0, 1) for i in "abc"]
+
+
+def test_report_counts_each_basket_and_customer_once(spark):
+    rng = random.Random(8)
+    items = {"i1": ("A", "x", "p"), "i2": ("A", "x", "q"), "i3": ("A", "y", "p"), "i4": ("B", "x", "p")}
+    catalog = spark.createDataFrame([(i, 2.0, *c) for i, c in items.items()],
+                                    "item_id string, price double, category_l1 string, category_l2 string, category_l3 string")
+    # Made up for the test. Customer 1 stands for everyone without a number, so it has most lines.
+    rows = [(rng.choice([1, 1, 1, 2, 3, None]), rng.choice(list(items)), at(rng.randrange(1, 9)), rng.choice("st")) for _ in range(300)]
+    lines = spark.createDataFrame(rows, LINES)
+    groups = {}
+    for customer, item, time, store in rows:
+        for place in (None, store):
+            for depth in range(4):
+                names = [c.lower() for c in items[item][:depth]] + [None] * (3 - depth)
+                groups.setdefault((place, depth, *names), []).append((customer, time))
+    report = sales_report(lines, catalog)
+    assert {tuple(r) for r in report.collect()} == {
+        (*key, len(g), 2.0 * len(g), len(set(g)), len({c for c, _ in g} - {None})) for key, g in groups.items()}
+    # Lines must not be copied for each subtotal.
+    assert "Expand" not in report._jdf.queryExecution().toString()
