@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions import ratio_half_up, top_k
-from cartograph.session import materialize
+from cartograph.session import materialize, more_shuffle_tasks, shuffle_tasks
 
 BASKET = "basket"
 BASKET_COLUMNS = ("updated_date", "customer_id")
@@ -36,7 +36,7 @@ def build_baskets(tx: DataFrame) -> DataFrame:
 
     Items are wrapped in a struct because ``collect_list`` skips nulls.
     """
-    grouped = basket_lists(lines_by_basket(tx), F.struct("item_id"), F.count(F.lit(1)).alias("n_lines"))
+    grouped = basket_lists(lines_by_basket(tx, shuffle_tasks(tx)), F.struct("item_id"), F.count(F.lit(1)).alias("n_lines"))
     return grouped.where("n_lines >= 2").select("customer_id", "updated_date", "n_lines", F.col("items.item_id").alias("items"))
 
 
@@ -59,20 +59,20 @@ def basket_items(tx: DataFrame, distinct_items: bool = False) -> DataFrame:
     return sized.select(BASKET, "item_id", m.alias("m"), "n_lines", "n_items")
 
 
-def lines_by_basket(tx: DataFrame) -> DataFrame:
+def lines_by_basket(tx: DataFrame, tasks: int | None = None) -> DataFrame:
     """updated_date, customer_id (as text) and item_id of all lines, those of a basket in one task.
 
     What is grouped by basket next needs no further shuffle. Few lines share basket and item, so counting them before the
     shuffle would fill the memory of a task with its whole input and hardly save a row. The time comes first in the key,
-    since it tells baskets apart at once when they are sorted.
+    since it tells baskets apart at once when they are sorted. Without ``tasks`` Spark chooses how many share the lines.
     """
     lines = tx.select("updated_date", F.col("customer_id").cast("string").alias("customer_id"), F.col("item_id").cast("string").alias("item_id"))
-    return lines.repartition(*BASKET_COLUMNS)
+    return lines.repartition(tasks, *BASKET_COLUMNS) if tasks else lines.repartition(*BASKET_COLUMNS)
 
 
-def item_counts(tx: DataFrame) -> DataFrame:
+def item_counts(tx: DataFrame, tasks: int | None = None) -> DataFrame:
     """updated_date, customer_id (as text), item_id and m: the lines of each item in each basket."""
-    return lines_by_basket(tx).groupBy(*BASKET_COLUMNS, "item_id").agg(F.count(F.lit(1)).alias("m"))
+    return lines_by_basket(tx, tasks).groupBy(*BASKET_COLUMNS, "item_id").agg(F.count(F.lit(1)).alias("m"))
 
 
 def basket_lists(counts: DataFrame, entry: F.Column, *sums: F.Column) -> DataFrame:
@@ -154,10 +154,12 @@ def fbt_rules(tx: DataFrame, canonical: DataFrame, min_cnt: int = 10, k: int = 1
     and there are no self-pairs.
     """
     m = F.lit(1).cast("long") if distinct_items else F.col("m")
-    lists = basket_lists(item_counts(tx), F.struct("item_id", m.alias("m")), F.sum("m").alias("n_lines")).where("n_lines >= 2")
+    tasks = shuffle_tasks(tx)
+    lists = basket_lists(item_counts(tx, tasks), F.struct("item_id", m.alias("m")), F.sum("m").alias("n_lines")).where("n_lines >= 2")
     # Few pairs are frequent enough, so they are stored with the items' own lines, which one pass over the baskets counts too.
     min_cnt = max(min_cnt, 1)
-    counted = materialize(_counted_pairs(lists).where((F.col("cnt") >= min_cnt) | F.col("lines").isNotNull()))
+    with more_shuffle_tasks(tx.sparkSession, tasks):
+        counted = materialize(_counted_pairs(lists).where((F.col("cnt") >= min_cnt) | F.col("lines").isNotNull()))
     support = counted.where("lines IS NOT NULL").select(F.col("a").alias("_a"), F.col("lines").alias("t_a"))
     pairs = both_directions(counted.where(F.col("cnt") >= min_cnt))
     active = active_items(canonical).withColumnRenamed("item_id", "b")

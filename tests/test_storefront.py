@@ -130,3 +130,18 @@ def test_baskets_and_reminders_shuffle_lines_once(spark, sf001):
 
     for table in (sf.baskets(spark, sf001), customers.repurchase_reminders_job(spark, sf001)):
         assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_tasks_grow_with_the_sales_lines(spark, sf0001, monkeypatch):
+    from cartograph import session
+    from cartograph.plans import customers, inputs
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    tasks = -(-inputs.current_lines(spark, sf0001).count() // 100)
+    for table in (sf.baskets(spark, sf0001), customers.repurchase_reminders_job(spark, sf0001)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in table._jdf.queryExecution().executedPlan().toString()
+    setting, seen = "spark.sql.shuffle.partitions", []
+    monkeypatch.setattr(bk, "materialize", lambda df: seen.append(spark.conf.get(setting)) or session.materialize(df))
+    before = spark.conf.get(setting)
+    sf.rules(spark, sf0001)
+    assert seen == [str(tasks)] and spark.conf.get(setting) == before
