@@ -120,71 +120,83 @@ def similar_products(products: DataFrame, targets: DataFrame, k: int = 10) -> Da
     return ranked.select("target_id", F.col("rank").cast("int"), "item_id", "score")
 
 
-# Price upsell: scores mix a bounded category term (≤ 0.5), a bounded price term (≤ 0.3) and an
-# unbounded popularity term 0.2·ln(1 + purchases).
+# Price upsell: scores mix a category term for the most specific level shared with the target, a price term that grows
+# with the candidate's price, and 0.2·ln(1 + purchases).
 UPSELL_BUCKETS_PER_LN = 32
-CATEGORY_SLACK = 0.5
+UPSELL_LEVELS = {"category_l3": 1.0, "category_l2": 0.7, "category_l1": 0.5, None: 0.0}
+TARGETS_PER_TASK = 1000  # kinds of targets whose candidates one task scores
 TIE_GUARD = 1e-9
 
 
+def _upsell_keys(prefix: str = "") -> Column:
+    """The (level, name) groups of a row by category score, from its own levels; a missing level has no group."""
+    keys = [F.struct(F.lit(score).alias("level"), (F.col(prefix + name) if name else F.lit("")).alias("name"))
+            for name, score in UPSELL_LEVELS.items()]
+    return F.explode(F.filter(F.array(*keys), lambda key: key["name"].isNotNull()))
+
+
 def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame | None = None,
                     k: int = 10) -> DataFrame:
     """Dearer active items up to twice an active positive-priced target's price, ranked by
     0.5·category + 0.3·price step + 0.2·ln(1 + purchases).
 
-    Candidates are bucketed by log price. In a bucket wholly inside a target's range the price term of
-    two candidates differs by at most ``delta`` and the category term by at most 0.5, so a candidate
-    with k others more than 0.5 + delta ahead on popularity alone can never rank; only the others are
-    kept per bucket. The two buckets holding the range ends keep, per exact price, the candidates
-    within 0.5 of that price's k-th best popularity. Targets then probe about 2·ln 2·32 buckets.
+    Targets of one price and category have the same list, which is made once. Candidates are grouped by each category
+    level and log-price bucket. All of a group score at least its level's category term, so a candidate that shares no
+    more than that level with the target can't rank if k others of the group beat it on price and popularity. Of items of
+    one price only the k most bought are kept. In a bucket wholly inside a target's range the price term differs by at
+    most ``delta``, so there only items within ``delta`` of the k-th best popularity are kept.
     """
     pop = popularity.select("item_id", F.col("purchase_count").cast("long").alias("purchase_count"))
     base = items.join(pop, "item_id", "left").withColumn("purchase_count", F.coalesce("purchase_count", F.lit(0)))
-    active = base.where((F.col("sale_status") == 1) & (F.col("price") > 0))
-    tgt = active if targets is None else active.join(targets.select(F.col("target_id").alias("item_id")),
-                                                     "item_id", "left_semi")
-    tgt = tgt.select(F.col("item_id").alias("target_id"), F.col("price").alias("t_price"),
-                     F.col("category_l3").alias("t3"), F.col("category_l2").alias("t2"), F.col("category_l1").alias("t1"))
     r = float(UPSELL_BUCKETS_PER_LN)
     delta = 0.3 * 2.0 * (1.0 - math.exp(-1.0 / r))
-    cands = materialize(active.select("item_id", "price", "category_l1", "category_l2", "category_l3",
-                                      "purchase_count", F.floor(F.log("price") * F.lit(r)).cast("long").alias("fb"),
-                                      (F.lit(0.2) * F.log1p(F.col("purchase_count").cast("double"))).alias("_pop")))
-
-    def slack_keep(df: DataFrame, group: list[str], slack: float) -> DataFrame:
-        w = (Window.partitionBy(*group).orderBy(F.col("_pop").desc())
-             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        kth = F.nth_value("_pop", k).over(w)
-        return df.withColumn("_kth", kth).where(
-            F.col("_kth").isNull() | (F.col("_pop") >= F.col("_kth") - F.lit(slack))).drop("_kth")
-
-    inner = slack_keep(cands, ["fb"], CATEGORY_SLACK + delta + TIE_GUARD)
-    edge = slack_keep(cands, ["price"], CATEGORY_SLACK + TIE_GUARD)
+    active = materialize(base.where((F.col("sale_status") == 1) & (F.col("price") > 0)).select(
+        "item_id", "price", "category_l1", "category_l2", "category_l3", "purchase_count"))
+    tgt = active if targets is None else active.join(targets.select(F.col("target_id").alias("item_id")),
+                                                     "item_id", "left_semi")
+    kind = ["price", "category_l1", "category_l2", "category_l3"]
+    kinds = materialize(tgt.select(*kind).distinct().withColumn("kind", F.monotonically_increasing_id()))
+
+    grouped = active.select("item_id", "price", "category_l1", "category_l2", "category_l3", "purchase_count",
+                            F.floor(F.log("price") * F.lit(r)).cast("long").alias("fb"), _upsell_keys().alias("key"))
+    order = [F.col("purchase_count").desc(), F.col("item_id").asc()]
+    edge = top_k(grouped, ["key", "price"], order, k, "_r").drop("_r")
+    popularity_term = F.lit(0.2) * F.log1p(F.col("purchase_count").cast("double"))
+    w = (Window.partitionBy("key", "fb").orderBy(F.col("purchase_count").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    kth = F.coalesce(F.nth_value(popularity_term, k).over(w), F.lit(0.0))
+    cands = materialize(edge.withColumn("inner", popularity_term >= kth - F.lit(delta + TIE_GUARD))
+                        .select("key", "fb", "inner", "item_id", "price", "purchase_count", "category_l1", "category_l2", "category_l3"))
+
     lo = F.floor(F.log("t_price") * F.lit(r)).cast("long")
     hi = F.floor(F.log(F.col("t_price") * 2.0) * F.lit(r)).cast("long")
-    probes = tgt.select("*", lo.alias("_lo"), hi.alias("_hi"))
-    # Inner buckets (strictly between the end buckets) and end buckets are disjoint, and an item has
-    # one price, so every (target, item) pair is found once.
-    inner_buckets = F.when(F.col("_hi") - F.col("_lo") >= 2, F.sequence(F.col("_lo") + 1, F.col("_hi") - 1)) \
-        .otherwise(F.array().cast("array<long>"))
-    inner_probe = probes.select("*", F.explode(inner_buckets).alias("fb"))
-    edge_probe = probes.select("*", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("fb"))
-    found = (inner_probe.join(inner, "fb").unionByName(edge_probe.join(edge, "fb")))
+    probes = (kinds.select("kind", F.col("price").alias("t_price"), *[F.col(c).alias("t_" + c) for c in kind[1:]])
+              .select("*", lo.alias("_lo"), hi.alias("_hi"), _upsell_keys("t_").alias("key"))
+              .select("*", F.explode(F.sequence("_lo", "_hi")).alias("fb")))
+    tasks = max(items.sparkSession.sparkContext.defaultParallelism, -(-kinds.count() // TARGETS_PER_TASK))
+    found = probes.repartition(tasks, "key", "fb").join(cands, ["key", "fb"]).where(
+        F.col("inner") | (F.col("fb") == F.col("_lo")) | (F.col("fb") == F.col("_hi")))
     rows = found.where((F.col("price") > F.col("t_price")) & (F.col("price") <= F.lit(2.0) * F.col("t_price")))
-    cat = (F.when(F.col("category_l3") == F.col("t3"), 1.0).when(F.col("category_l2") == F.col("t2"), 0.7)
-           .when(F.col("category_l1") == F.col("t1"), 0.5).otherwise(0.0))
+    cat = F.lit(UPSELL_LEVELS[None])
+    for name in reversed([c for c in UPSELL_LEVELS if c]):
+        cat = F.when(F.col(name) == F.col("t_" + name), UPSELL_LEVELS[name]).otherwise(cat)
     price_score = (F.col("price") - F.col("t_price")) / F.col("t_price")
     pop_score = F.log1p(F.col("purchase_count").cast("double"))
-    scored = rows.withColumns(
-        {"category_score": cat, "price_score": price_score, "popularity_score": pop_score}).withColumn(
+    # An item is found in the group of every level that it shares, and counts in that of its category score.
+    scored = rows.withColumn("category_score", cat).where(F.col("category_score") == F.col("key.level")).select(
+        "kind", "item_id", F.col("price").alias("item_price"), "category_score", price_score.alias("price_score"),
+        pop_score.alias("popularity_score"), "purchase_count").withColumn(
         "upsell_score", F.lit(0.5) * F.col("category_score") + F.lit(0.3) * F.col("price_score")
         + F.lit(0.2) * F.col("popularity_score"))
-    ranked = top_k(scored, ["target_id"], [F.col("upsell_score").desc(), F.col("item_id").asc()], k)
-    return ranked.select("target_id", F.col("rank").cast("int"), "item_id", "price",
-                         *[round_half_up(F.col(c), 4).alias(c) for c in ("upsell_score", "category_score")],
-                         quotient_half_up(F.col("price") - F.col("t_price"), F.col("t_price"), 4).alias("price_score"),
-                         round_half_up(F.col("popularity_score"), 4).alias("popularity_score"),
-                         F.col("purchase_count").cast("long"))
+    ranked = top_k(scored, ["kind"], [F.col("upsell_score").desc(), F.col("item_id").asc()], k)
+    same = [F.col("t." + c).eqNullSafe(F.col("kinds." + c)) for c in kind]
+    members = tgt.alias("t").join(kinds.alias("kinds"), same).select("kind", F.col("t.item_id").alias("target_id"), F.col("t.price").alias("t_price"))
+    lists = members.join(ranked, "kind")
+    return lists.select("target_id", F.col("rank").cast("int"), "item_id", F.col("item_price").alias("price"),
+                        *[round_half_up(F.col(c), 4).alias(c) for c in ("upsell_score", "category_score")],
+                        quotient_half_up(F.col("item_price") - F.col("t_price"), F.col("t_price"), 4).alias("price_score"),
+                        round_half_up(F.col("popularity_score"), 4).alias("popularity_score"),
+                        F.col("purchase_count").cast("long"))
 
 
 def upsell_by_size(rules: DataFrame, products: DataFrame, targets: DataFrame, k: int = 10,

@@ -53,6 +53,19 @@ def test_price_upsell_hand_case(spark):
     assert got == {"P1": 0.56, "P2": 0.9605, "P3": 0.55, "P4": 1.4116}
 
 
+def test_price_upsell_scores_few_items_of_a_flat_catalog(spark, monkeypatch):
+    rows = [(f"{i:03d}", 100.0 + 50 * (i % 2), "L1", "L2", "L3", 1) for i in range(200)]
+    items = spark.createDataFrame(rows, "item_id string, price double, category_l1 string, category_l2 string, "
+                                        "category_l3 string, sale_status int")
+    scored = []
+    ranking = rc.top_k
+    monkeypatch.setattr(rc, "top_k", lambda df, *args: scored.append(df) or ranking(df, *args))
+    got = rc.upsell_by_price(items, spark.createDataFrame([], "item_id string, purchase_count long")).collect()
+    assert {(r.target_id, r.rank): r.item_id for r in got} == {
+        (f"{t:03d}", k + 1): f"{2 * k + 1:03d}" for t in range(0, 200, 2) for k in range(10)}
+    assert scored[-1].count() <= 10
+
+
 def test_size_upsell_hand_case(spark):
     cols = ("id string, category string, category_l1 string, category_l2 string, category_l3 string, "
             "size_rank int, is_sized boolean, sale_status int, _pos int")
