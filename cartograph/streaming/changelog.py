@@ -48,6 +48,7 @@ def current(spark: SparkSession, table: str, keys: Sequence[str], schema: Struct
     """Latest row, or sums of all rows, per key: the newest snapshot plus every batch written after it.
 
     With ``upto``, the table as that batch left it. Its own snapshot isn't read, since a replay may be writing it.
+    A batch has one row per key, so a table that came in one batch is returned as stored, without another shuffle.
     """
     values = [c for c in schema.fieldNames() if c not in keys]
     version, snapshot = _latest_snapshot(spark, table, upto)
@@ -63,6 +64,8 @@ def current(spark: SparkSession, table: str, keys: Sequence[str], schema: Struct
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if len(parts) == 1 and rows.select("batch_id").distinct().count() == 1:
+        return rows.select(*keys, *[F.col(c).cast(schema[c].dataType).alias(c) for c in values])
     if additive:
         return rows.groupBy(*keys).agg(*(F.sum(c).cast(schema[c].dataType).alias(c) for c in values))
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))

@@ -43,6 +43,11 @@ def test_weekly_stream_equals_batch_with_first_date_origin(spark, sf001):
     assert_same(streams.weekly_sales_stream(spark, sf001), sf001, f.WEEKLY_SALES_SQL)
 
 
+def test_sales_of_one_batch_are_not_counted_again(spark, sf0001):
+    stored = streams.weekly_sales_stream(spark, sf0001)
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cart_stream_with_late_and_repeated_events(spark, sf001):
     folder = _split(os.path.join(sf001, "cart_events.parquet"), "cart_events", 4, shuffle=True)
     got = jobs.running_cart_lines(spark, folder, _base())
