@@ -53,6 +53,23 @@ def _tier(l3: Column, l2: Column, l1: Column, t3: Column, t2: Column, t1: Column
     return (F.when(eq(l3, t3), 10).when(eq(l2, t2), 7).when(eq(l1, t1), 5).otherwise(0))
 
 
+def _kinds(targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct attributes of ``targets`` with a number ``kind``, and the target_id and kind of every target.
+
+    Targets of one price and category have the same candidates and scores, so these are found once for each kind.
+    """
+    names = [c for c in targets.columns if c != "target_id"]
+    kinds = materialize(targets.select(*names).distinct().withColumn("kind", F.monotonically_increasing_id()))
+    same = [F.col("t." + c).eqNullSafe(F.col("k." + c)) for c in names]
+    return kinds, targets.alias("t").join(kinds.alias("k"), same).select("target_id", "kind")
+
+
+def _without_self(best: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best items of every target, from the k + 1 best of its kind (``kind``, ``_best``), of which it may be one."""
+    lists = members.join(best, "kind").where(F.col("item_id") != F.col("target_id"))
+    return top_k(lists, ["target_id"], [F.col("_best").asc()], k)
+
+
 def similar_items(items: DataFrame, targets: DataFrame | None = None, k: int = 15) -> DataFrame:
     """Most similar active items per target over canonical items (one row per id).
 
@@ -67,14 +84,16 @@ def similar_items(items: DataFrame, targets: DataFrame | None = None, k: int = 1
     cands = items.where(F.col("sale_status") == 1).select("item_id", "price", "category_l1", "category_l2",
                                                           "category_l3", F.lit("").alias("any"))
     cands = materialize(cands)
-    pairs = sim.candidate_ids(tgt, cands, ITEM_LEVELS, sim.ITEM_RULES, k)
-    rows = pairs.join(tgt, "target_id").join(cands, "item_id").where(F.col("item_id") != F.col("target_id"))
+    kinds, members = _kinds(tgt)
+    pairs = sim.candidate_ids(kinds.withColumnRenamed("kind", "target_id"), cands, ITEM_LEVELS, sim.ITEM_RULES, k)
+    rows = pairs.withColumnRenamed("target_id", "kind").join(kinds, "kind").join(cands, "item_id")
     tier = _tier(F.col("category_l3"), F.col("category_l2"), F.col("category_l1"), F.col("t_category_l3"),
                  F.col("t_category_l2"), F.col("t_category_l1"), True)
     p_diff = F.try_divide(F.abs(F.col("price") - F.col("t_price")), F.col("t_price"))
     scored = rows.withColumns({"_tier": tier, "_pdiff": p_diff}).withColumn(
         "_points", F.col("_tier") + _band(F.col("_pdiff"))).where(F.col("_points") > 0)
-    ranked = top_k(scored, ["target_id"], [F.col("_points").desc(), F.col("item_id").asc()], k)
+    best = top_k(scored, ["kind"], [F.col("_points").desc(), F.col("item_id").asc()], k + 1, "_best")
+    ranked = _without_self(best, members, k)
     label = (F.when(F.col("_tier") == 10, "L3").when(F.col("_tier") == 7, "L2").when(F.col("_tier") == 5, "L1")
              .otherwise("None"))
     return ranked.select("target_id", F.col("rank").cast("int"), "item_id", label.alias("same_category"),
@@ -108,15 +127,17 @@ def similar_products(products: DataFrame, targets: DataFrame, k: int = 10) -> Da
                        F.col("t.l1_or_category").alias("t_l1_or_category"))
     cands = materialize(prod.where(F.col("sale_status") == 1).select(
         F.col("id").alias("item_id"), "price", "category_l3", "category_l2", "l1_or_category", F.lit("").alias("any")))
-    pairs = sim.candidate_ids(tgt, cands, PRODUCT_LEVELS, sim.PRODUCT_RULES, k)
-    rows = pairs.join(tgt, "target_id").join(cands, "item_id").where(F.col("item_id") != F.col("target_id"))
+    kinds, members = _kinds(tgt)
+    pairs = sim.candidate_ids(kinds.withColumnRenamed("kind", "target_id"), cands, PRODUCT_LEVELS, sim.PRODUCT_RULES, k)
+    rows = pairs.withColumnRenamed("target_id", "kind").join(kinds, "kind").join(cands, "item_id")
     tier = _tier(F.col("category_l3"), F.col("category_l2"), F.col("l1_or_category"), F.col("t_category_l3"),
                  F.col("t_category_l2"), F.col("t_l1_or_category"), False)
     both = (F.col("price") > 0) & (F.col("t_price") > 0)
     p_diff = F.when(both, F.abs(F.col("price") - F.col("t_price")) / F.col("t_price")).otherwise(F.lit(1e9))
     scored = rows.withColumn("_points", tier + _band(p_diff)).where(F.col("_points") > 0) \
         .withColumn("score", F.col("_points") / F.lit(15.0))
-    ranked = dedupe_top_k(scored, k)
+    best = dedupe_top_k(scored, k + 1, target="kind").withColumnRenamed("rank", "_best")
+    ranked = _without_self(best, members, k)
     return ranked.select("target_id", F.col("rank").cast("int"), "item_id", "score")
 
 
@@ -140,7 +161,7 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
     """Dearer active items up to twice an active positive-priced target's price, ranked by
     0.5·category + 0.3·price step + 0.2·ln(1 + purchases).
 
-    Targets of one price and category have the same list, which is made once. Candidates are grouped by each category
+    Every kind of target has one list, which is made once. Candidates are grouped by each category
     level and log-price bucket. All of a group score at least its level's category term, so a candidate that shares no
     more than that level with the target can't rank if k others of the group beat it on price and popularity. Of items of
     one price only the k most bought are kept. In a bucket wholly inside a target's range the price term differs by at
@@ -154,8 +175,8 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
         "item_id", "price", "category_l1", "category_l2", "category_l3", "purchase_count"))
     tgt = active if targets is None else active.join(targets.select(F.col("target_id").alias("item_id")),
                                                      "item_id", "left_semi")
-    kind = ["price", "category_l1", "category_l2", "category_l3"]
-    kinds = materialize(tgt.select(*kind).distinct().withColumn("kind", F.monotonically_increasing_id()))
+    kinds, members = _kinds(tgt.select(F.col("item_id").alias("target_id"), F.col("price").alias("t_price"), *[
+        F.col(c).alias("t_" + c) for c in UPSELL_LEVELS if c]))
 
     grouped = active.select("item_id", "price", "category_l1", "category_l2", "category_l3", "purchase_count",
                             F.floor(F.log("price") * F.lit(r)).cast("long").alias("fb"), _upsell_keys().alias("key"))
@@ -170,8 +191,7 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
 
     lo = F.floor(F.log("t_price") * F.lit(r)).cast("long")
     hi = F.floor(F.log(F.col("t_price") * 2.0) * F.lit(r)).cast("long")
-    probes = (kinds.select("kind", F.col("price").alias("t_price"), *[F.col(c).alias("t_" + c) for c in kind[1:]])
-              .select("*", lo.alias("_lo"), hi.alias("_hi"), _upsell_keys("t_").alias("key"))
+    probes = (kinds.select("*", lo.alias("_lo"), hi.alias("_hi"), _upsell_keys("t_").alias("key"))
               .select("*", F.explode(F.sequence("_lo", "_hi")).alias("fb")))
     tasks = max(items.sparkSession.sparkContext.defaultParallelism, -(-kinds.count() // TARGETS_PER_TASK))
     found = probes.repartition(tasks, "key", "fb").join(cands, ["key", "fb"]).where(
@@ -184,19 +204,16 @@ def upsell_by_price(items: DataFrame, popularity: DataFrame, targets: DataFrame
     pop_score = F.log1p(F.col("purchase_count").cast("double"))
     # An item is found in the group of every level that it shares, and counts in that of its category score.
     scored = rows.withColumn("category_score", cat).where(F.col("category_score") == F.col("key.level")).select(
-        "kind", "item_id", F.col("price").alias("item_price"), "category_score", price_score.alias("price_score"),
+        "kind", "t_price", "item_id", "price", "category_score", price_score.alias("price_score"),
         pop_score.alias("popularity_score"), "purchase_count").withColumn(
         "upsell_score", F.lit(0.5) * F.col("category_score") + F.lit(0.3) * F.col("price_score")
         + F.lit(0.2) * F.col("popularity_score"))
     ranked = top_k(scored, ["kind"], [F.col("upsell_score").desc(), F.col("item_id").asc()], k)
-    same = [F.col("t." + c).eqNullSafe(F.col("kinds." + c)) for c in kind]
-    members = tgt.alias("t").join(kinds.alias("kinds"), same).select("kind", F.col("t.item_id").alias("target_id"), F.col("t.price").alias("t_price"))
-    lists = members.join(ranked, "kind")
-    return lists.select("target_id", F.col("rank").cast("int"), "item_id", F.col("item_price").alias("price"),
-                        *[round_half_up(F.col(c), 4).alias(c) for c in ("upsell_score", "category_score")],
-                        quotient_half_up(F.col("item_price") - F.col("t_price"), F.col("t_price"), 4).alias("price_score"),
-                        round_half_up(F.col("popularity_score"), 4).alias("popularity_score"),
-                        F.col("purchase_count").cast("long"))
+    return members.join(ranked, "kind").select(
+        "target_id", F.col("rank").cast("int"), "item_id", "price",
+        *[round_half_up(F.col(c), 4).alias(c) for c in ("upsell_score", "category_score")],
+        quotient_half_up(F.col("price") - F.col("t_price"), F.col("t_price"), 4).alias("price_score"),
+        round_half_up(F.col("popularity_score"), 4).alias("popularity_score"), F.col("purchase_count").cast("long"))
 
 
 def upsell_by_size(rules: DataFrame, products: DataFrame, targets: DataFrame, k: int = 10,

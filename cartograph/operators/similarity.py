@@ -31,6 +31,7 @@ LEVELS = 12  # dyadic block sizes 1 .. 2^12 buckets
 N_BUCKETS = 1 << LEVELS
 OFFSET = N_BUCKETS // 2
 EDGE_MARGIN = 1e-9
+TARGETS_PER_TASK = 1000  # targets make far more candidates than they are rows, so Spark would give them too few tasks
 TIER_POINTS = {"l3": 10, "l2": 7, "l1": 5, "any": 0}
 # Band edges as multiples of the target price, and the band left and right of each edge.
 EDGES = (0.5, 0.8, 1.2, 1.5, 2.0)
@@ -193,9 +194,10 @@ def candidate_ids(targets: DataFrame, cands: DataFrame, levels: dict[str, str],
     keyed = cands.select("item_id", F.explode(_keys(levels, rules)).alias("lk")).where(F.col("lk").isNotNull())
     counts = keyed.groupBy("lk").agg(F.countDistinct("item_id").alias("n"))
     block_rows, edge_rows, class_rows = _probes(targets, levels, rules, k, counts)
-    by_block = block_rows.join(index["blocks"], ["lk", "j", "blk"])
-    by_edge = edge_rows.distinct().join(index["edge"], ["lk", "fb"])
-    by_class = class_rows.join(index["classes"], ["lk", "cls"])
+    tasks = max(targets.sparkSession.sparkContext.defaultParallelism, -(-targets.count() // TARGETS_PER_TASK))
+    by_block = block_rows.repartition(tasks, "lk", "j", "blk").join(index["blocks"], ["lk", "j", "blk"])
+    by_edge = edge_rows.repartition(tasks, "lk", "fb").distinct().join(index["edge"], ["lk", "fb"])
+    by_class = class_rows.repartition(tasks, "lk", "cls").join(index["classes"], ["lk", "cls"])
     found = (by_block.select("target_id", "item_id").unionByName(by_edge.select("target_id", "item_id"))
              .unionByName(by_class.select("target_id", "item_id")))
     return found.distinct()

@@ -53,6 +53,19 @@ def test_price_upsell_hand_case(spark):
     assert got == {"P1": 0.56, "P2": 0.9605, "P3": 0.55, "P4": 1.4116}
 
 
+def test_similar_items_are_looked_up_once_for_each_price_and_category(spark, monkeypatch):
+    rows = [(f"{i:03d}", 100.0 + 500 * (i % 2), "L1", "L2", f"L3 {i % 2}", 1) for i in range(60)]
+    items = spark.createDataFrame(rows, "item_id string, price double, category_l1 string, category_l2 string, "
+                                        "category_l3 string, sale_status int")
+    kinds = []
+    find = rc.sim.candidate_ids
+    monkeypatch.setattr(rc.sim, "candidate_ids", lambda targets, *args: kinds.append(targets.count()) or find(targets, *args))
+    got = {(r.target_id, r.rank): r.item_id for r in rc.similar_items(items, None, 3).collect()}
+    alike = {t: [f"{i:03d}" for i in range(t % 2, 60, 2) if i != t][:3] for t in range(60)}
+    assert got == {(f"{t:03d}", k + 1): alike[t][k] for t in range(60) for k in range(3)}
+    assert kinds == [2]
+
+
 def test_price_upsell_scores_few_items_of_a_flat_catalog(spark, monkeypatch):
     rows = [(f"{i:03d}", 100.0 + 50 * (i % 2), "L1", "L2", "L3", 1) for i in range(200)]
     items = spark.createDataFrame(rows, "item_id string, price double, category_l1 string, category_l2 string, "
